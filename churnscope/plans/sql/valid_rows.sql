@@ -72,3 +72,51 @@ labels AS (
 labelled AS (
   SELECT *, CAST(CASE WHEN pred_order_count = 0 THEN 1 ELSE 0 END AS INTEGER) AS is_churned
   FROM labels)
+,
+matrix AS (
+  SELECT f.*, l.is_churned FROM features f JOIN labelled l ON l.customer_id = f.customer_id),
+preds AS (
+  SELECT 'recency_model' AS model, is_churned AS label,
+    CAST(recency_days AS DOUBLE) / (CAST(recency_days AS DOUBLE) + 60.0 * CAST(frequency AS DOUBLE)) AS probability
+  FROM matrix
+  UNION ALL
+  SELECT 'frequency_model', is_churned, 1.0 / (1.0 + CAST(frequency AS DOUBLE)) FROM matrix),
+scored AS (
+  SELECT f.*, CAST(recency_days AS DOUBLE)
+    / (CAST(recency_days AS DOUBLE) + 60.0 * CAST(frequency AS DOUBLE)) AS p
+  FROM features f),
+tiered AS (
+  SELECT *, CASE WHEN p IS NULL OR isnan(p) THEN NULL WHEN p >= 0.7 THEN 'HIGH'
+                 WHEN p >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS tier
+  FROM scored),
+counts AS (
+  SELECT model,
+    count(*) FILTER (WHERE label = 1 AND probability > 0.5) AS tp,
+    count(*) FILTER (WHERE label = 0 AND probability > 0.5) AS fp,
+    count(*) FILTER (WHERE label = 1 AND NOT probability > 0.5) AS fn,
+    count(*) FILTER (WHERE label = 0 AND NOT probability > 0.5) AS tn
+  FROM preds GROUP BY model),
+pr_rows AS (
+  SELECT model, label, probability,
+    sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY model ORDER BY probability DESC
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp_at,
+    count(*) OVER (PARTITION BY model ORDER BY probability DESC
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_at,
+    sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY model) AS n_pos,
+    sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY model) AS n_neg,
+    rank() OVER (PARTITION BY model ORDER BY probability)
+      + (count(*) OVER (PARTITION BY model, probability) - 1) / 2.0 AS mid_rank
+  FROM preds),
+metric_ap AS (
+  SELECT model, CASE WHEN max(n_pos) > 0 THEN
+    CAST(sum(CASE WHEN label = 1 THEN tp_at / n_at END) AS DOUBLE) / max(n_pos) END AS pr_auc
+  FROM pr_rows GROUP BY model),
+metric_auc AS (
+  SELECT model, CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0 THEN
+    (sum(CASE WHEN label = 1 THEN mid_rank END) - max(n_pos) * (max(n_pos) + 1) / 2.0)
+      / (max(n_pos) * max(n_neg)) END AS roc_auc
+  FROM pr_rows GROUP BY model),
+metric_f1 AS (
+  SELECT model, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0
+    ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+  FROM counts)
