@@ -31,6 +31,6 @@ def iso_date(col: Column | str) -> Column:
     nothing is guessed.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
     return F.when(
         c.rlike(_ISO_DAY) & (F.date_format(parsed, "yyyy-MM-dd") == c), parsed)

@@ -120,3 +120,15 @@ metric_f1 AS (
   SELECT model, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0
     ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
   FROM counts)
+,
+prof AS (
+  SELECT c.customer_id, c.name, c.email, c.signup_date, c.region, c.segment,
+    f.recency_days, f.frequency, f.monetary, f.avg_order_value_lifetime,
+    f.avg_order_value_last_3m, f.trend_ratio, f.orders_last_3m, f.orders_first_3m,
+    f.cancel_rate, f.return_rate, f.unique_categories, f.avg_items_per_order,
+    f.unique_products, f.avg_days_between_orders
+  FROM vc c JOIN features f ON f.customer_id = c.customer_id),
+prof_long AS (
+  SELECT 'recency_days' AS feature, CAST(recency_days AS DOUBLE) AS value FROM prof
+  UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM prof
+  UNION ALL SELECT 'monetary', CAST(monetary AS DOUBLE) FROM prof)
