@@ -4,7 +4,9 @@ registered as views under their table names.
 The statements state each result in its plainest form (DISTINCT, correlated
 subqueries, LAG) so that comparing them with the Spark jobs also checks the
 shortcuts the jobs take.  ``{valid}`` in a statement expands to the shared
-definitions of valid rows in ``valid_rows.sql``.
+definitions of valid rows in ``valid_rows.sql``, ``{conformed}`` to the
+base-table contract in ``conformed.sql`` and ``{valid_conformed}`` to the
+valid-row definitions read from the conformed tables instead of the raw ones.
 """
 
 from __future__ import annotations
@@ -14,12 +16,27 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+_FRAGMENTS = ("valid_rows", "conformed")
+_CONFORMED_SOURCES = {"FROM customers": "FROM acc_customers",
+                      "FROM purchase_orders": "FROM acc_orders",
+                      "FROM order_items": "FROM acc_items"}
+
+
 def reference_sql(name: str) -> str:
     """The reference statement that states what job ``name`` returns."""
-    text = (_HERE / f"{name}.sql").read_text()
-    common = (_HERE / "valid_rows.sql").read_text().strip()
-    return text.replace("{valid}", common)
+    return expand((_HERE / f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """Replace the shared-definition placeholders in a statement."""
+    valid = (_HERE / "valid_rows.sql").read_text().strip()
+    valid_conformed = valid
+    for raw, conformed in _CONFORMED_SOURCES.items():
+        valid_conformed = valid_conformed.replace(raw, conformed)
+    return (text.replace("{valid_conformed}", valid_conformed)
+            .replace("{valid}", valid)
+            .replace("{conformed}", (_HERE / "conformed.sql").read_text().strip()))
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "valid_rows")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _FRAGMENTS)
