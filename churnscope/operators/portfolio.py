@@ -54,8 +54,9 @@ def risk_ranking(scored: DataFrame, p: str = "p",
     Ranks are running counts over the global order, computed in parallel
     slices; no single task sorts the whole table.
     """
+    narrow = scored.select("customer_id", "tier", p, *extra)
     ranked = running_totals(
-        scored, [], [F.col(p).desc(), F.col("customer_id")], {"rank": F.lit(1).cast("long")})
+        narrow, [], [F.col(p).desc(), F.col("customer_id")], {"rank": F.lit(1).cast("long")})
     return ranked.select("rank", "customer_id", "tier", p, *extra)
 
 

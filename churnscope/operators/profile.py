@@ -102,25 +102,25 @@ def feature_correlation(profile: DataFrame, cols) -> DataFrame:
     """Sample Pearson r of every pair (a before b), each over the rows where
     both are non-NULL; NULL with under two such rows or a constant side.
 
-    All pairs come from one aggregation pass (covariance and deviations per
-    pair over the pair's own rows), not one job per pair.
+    Each row becomes one (pair, x, y) row per pair, rows with a missing side
+    are dropped, and one grouped aggregation computes every pair's
+    covariance and deviations; partial aggregation leaves one row per pair
+    and map task before the shuffle.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.covar_samp(x, y).alias(f"c{k}"), F.stddev_samp(x).alias(f"sx{k}"),
-                 F.stddev_samp(y).alias(f"sy{k}")]
-    stats = profile.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.when((F.col(f"sx{k}") > 0) & (F.col(f"sy{k}") > 0),
-                        F.col(f"c{k}") / (F.col(f"sx{k}") * F.col(f"sy{k}"))).alias("r"))
-        for k, (a, b) in enumerate(pairs)])
-    return stats.select(F.inline(rows))
+    long = profile.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)])).alias("_p")).select("_p.*")
+    stats = long.where(F.col("x").isNotNull() & F.col("y").isNotNull()).groupBy("k").agg(
+        F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"))
+    grid = profile.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, a string, b string")
+    return F.broadcast(grid).join(stats, "k", "left").select(
+        "a", "b", F.when((F.col("sx") > 0) & (F.col("sy") > 0),
+                         F.col("c") / (F.col("sx") * F.col("sy"))).alias("r"))
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:
