@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.config import FEATURE_COLUMNS
 from churnscope.functions.scoring import TIERS, risk_bin, risk_tier
 from churnscope.functions.text import norm_text
 from churnscope.operators.ordering import running_totals
@@ -155,6 +154,3 @@ def top_risk_per_region(scored_profile: DataFrame, k: int = 10, p: str = "p") ->
     return ranked.where(F.col("rank") <= k).select(
         "region", F.col("rank").cast("int").alias("rank"), "customer_id", p, "tier")
 
-
-def report_columns(scored: DataFrame, p: str = "p") -> list[str]:
-    return ["customer_id", *FEATURE_COLUMNS, p, "tier"]
