@@ -20,7 +20,7 @@ from churnscope.operators.models import ModelBundle, ModelMetadata, ModelSetting
 from churnscope.plans.context import ShopData
 from churnscope.session import checkpoint_dir, source_workspace
 from churnscope.sources.raw import table_path
-from churnscope.sources.tables import TableStore, new_version_id
+from churnscope.sources.tables import TableStore, new_version_id, path_exists
 
 WINNER = "churn_model"
 ROWS_PER_TRAINING_PARTITION = 250_000
@@ -55,7 +55,7 @@ class ModelJobs:
         self._prepared: DataFrame | None = None
 
     def _exists(self, path: str) -> bool:
-        return TableStore(self.spark, path)._exists(path)
+        return path_exists(self.spark, path)
 
     @property
     def prepared(self) -> DataFrame:

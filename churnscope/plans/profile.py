@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from churnscope.config import FEATURE_COLUMNS
 from churnscope.operators import prepare, profile
 from churnscope.plans.context import ShopData
 from churnscope.sources.raw import SCHEMAS, read_raw, table_path
+from churnscope.sources.tables import path_exists
 
 
 def _profile(data: ShopData) -> DataFrame:
@@ -71,7 +70,7 @@ def table_overview(spark: SparkSession, source_dir: str,
     tables = {}
     for name in names:
         path = table_path(source_dir, name)
-        if not os.path.exists(path) and "://" not in path:
+        if not path_exists(spark, path):
             tables[name] = None
         elif name in SCHEMAS:
             tables[name] = read_raw(spark, source_dir, name)

@@ -24,6 +24,13 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system (local, HDFS, object stores)."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p))
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop file system)."""
 
@@ -39,8 +46,7 @@ class TableStore:
         return fs, p
 
     def _exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
+        return path_exists(self.spark, path)
 
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{_PREFIX}{version}"
