@@ -9,7 +9,7 @@ one step, then take running totals in descending score order with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.scoring import frequency_score, recency_score
@@ -181,3 +181,31 @@ def stand_in_predictions(matrix: DataFrame) -> DataFrame:
 
 STAND_IN_MODELS = ["recency_model", "frequency_model"]
 
+
+
+def lift_by_decile(scored: DataFrame, p: str = "probability", label: str = "label",
+                   key: str = "customer_id", groups: int = 10) -> DataFrame:
+    """Gains table: rows ranked by score (highest first, ties by key) and cut
+    into ``groups`` equal-count groups; per group the customers, churned,
+    churn rate, lift over the overall rate and the cumulative share of all
+    churned customers captured so far.
+
+    Ranks come from ``running_totals``; the per-group table has ``groups``
+    rows, so its cumulative window is bounded.
+    """
+    ranked = running_totals(scored.select(key, label, p), [],
+                            [F.col(p).desc(), F.col(key)], {"_rank": F.lit(1).cast("long")})
+    totals = scored.agg(F.count(F.lit(1)).alias("_n"),
+                        F.count_if(F.col(label) == 1).alias("_pos"))
+    bucket = (F.floor((F.col("_rank") - 1) * groups / F.col("_n")) + 1).cast("int")
+    per = ranked.crossJoin(F.broadcast(totals)).groupBy(bucket.alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col(label) == 1).alias("churned"),
+        F.first("_n").alias("_n"), F.first("_pos").alias("_pos"))
+    upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rate = F.col("churned") / F.col("customers")
+    return per.select(
+        "decile", "customers", "churned", rate.alias("churn_rate"),
+        F.try_divide(rate, F.col("_pos") / F.col("_n")).alias("lift"),
+        F.try_divide(F.sum("churned").over(upto).cast("double"), F.col("_pos"))
+        .alias("cumulative_capture")).orderBy("decile")

@@ -52,3 +52,10 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three metrics per stand-in model and the best one flagged."""
     return metrics.model_comparison(stand_in_predictions(spark, source_dir),
                                     metrics.STAND_IN_MODELS)
+
+
+def churn_lift_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gains table of the recency stand-in score over labelled customers:
+    churn rate, lift and cumulative capture per score decile."""
+    preds = stand_in_predictions(spark, source_dir).where("model = 'recency_model'")
+    return metrics.lift_by_decile(preds)

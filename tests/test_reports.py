@@ -16,6 +16,7 @@ JOBS = [
     ("confusion_matrix", evaluation.confusion_matrix, False),
     ("pr_curve", evaluation.pr_curve, False),
     ("model_comparison", evaluation.model_comparison, True),
+    ("churn_lift_by_decile", evaluation.churn_lift_by_decile, True),
     ("risk_tiers", portfolio.risk_tiers, False),
     ("filter_by_risk", portfolio.filter_by_risk, False),
     ("search_customer_id", portfolio.search_customer_id, False),
