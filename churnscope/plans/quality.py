@@ -49,19 +49,20 @@ dq_future_recency = _one("dq_future_recency")
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All fourteen checks; the results are stored as the ``check_results`` table.
 
-    Labels and features feed several checks, so they are persisted for the
-    run and released afterwards.
+    Valid orders, labels and features feed several checks, so they are
+    persisted for the run and released afterwards.
     """
     data = ShopData(spark, source_dir)
-    data.labels.persist(StorageLevel.MEMORY_AND_DISK)
-    data.features.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = [data.orders, data.labels, data.features]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = quality.run_suite(spark, _checks(data))
         store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
         version = store.write(results.coalesce(1), "check_results")
     finally:
-        data.labels.unpersist()
-        data.features.unpersist()
+        for df in shared:
+            df.unpersist()
     return store.read("check_results", version)
 
 

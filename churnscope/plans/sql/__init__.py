@@ -5,7 +5,7 @@ The statements state each result in its plainest form (DISTINCT, correlated
 subqueries, LAG) so that comparing them with the Spark jobs also checks the
 shortcuts the jobs take.  ``{valid}`` in a statement expands to the shared
 definitions of valid rows in ``valid_rows.sql``, ``{conformed}`` to the
-base-table contract in ``conformed.sql`` and ``{valid_conformed}`` to the
+base-table rules in ``conformed.sql`` and ``{valid_conformed}`` to the
 valid-row definitions read from the conformed tables instead of the raw ones.
 """
 

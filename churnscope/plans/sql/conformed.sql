@@ -1,4 +1,4 @@
--- Base-table contract: first reason per key, and the accepted rows.
+-- Base-table rules: first reason per key, and the accepted rows.
 raw_cu AS (SELECT DISTINCT * FROM customers),
 c_keys AS (SELECT customer_id, count(*) AS n FROM raw_cu GROUP BY customer_id),
 c_judged AS (
