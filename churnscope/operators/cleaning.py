@@ -46,3 +46,22 @@ def valid_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines of the given valid orders, repeats once, conflicting ids dropped."""
     of_valid = order_items.join(orders.select("order_id"), "order_id", "left_semi")
     return single_version_rows(of_valid, "item_id")
+
+
+def valid_orders_between(purchase_orders: DataFrame, start, end) -> DataFrame:
+    """Valid orders dated ``start..end`` (inclusive), equal to filtering
+    ``valid_orders`` by date but without de-duplicating every order ever made.
+
+    A valid order's rows are all identical, so all of them carry its date: an
+    order is valid and inside the range exactly when its rows inside the range
+    form a single version and it has no usable row outside the range.  Full
+    rows are read and aggregated only inside the range (where a date-partitioned
+    table prunes the rest); outside it only the key, date and amount columns
+    are read, for an anti-join on the key.
+    """
+    usable = purchase_orders.where(
+        F.col("order_date").isNotNull() & F.col("total_amount").isNotNull())
+    in_range = F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    inside = single_version_rows(usable.where(in_range), "order_id")
+    outside = usable.where(~in_range).select("order_id")
+    return inside.join(outside, "order_id", "left_anti")

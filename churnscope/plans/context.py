@@ -41,7 +41,16 @@ class ShopData:
 
     @cached_property
     def obs_orders(self) -> DataFrame:
-        return features.observation_orders(self.orders, self.windows)
+        """Valid orders of the observation window, read without
+        de-duplicating orders outside it."""
+        w = self.windows
+        return cleaning.valid_orders_between(self.raw.purchase_orders, w.obs_start, w.obs_end)
+
+    @cached_property
+    def label_orders(self) -> DataFrame:
+        """Valid orders from the start of observation to the end of prediction."""
+        w = self.windows
+        return cleaning.valid_orders_between(self.raw.purchase_orders, w.obs_start, w.pred_end)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -49,7 +58,7 @@ class ShopData:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return labels.churn_labels(self.customers, self.orders, self.windows)
+        return labels.churn_labels(self.customers, self.label_orders, self.windows)
 
     @cached_property
     def requested_ids(self) -> DataFrame:

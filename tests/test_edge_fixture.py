@@ -74,3 +74,26 @@ def test_conflicting_key_dropped(spark):
                                "k long, v string")
     got = sorted(r["k"] for r in cleaning.single_version_rows(df, "k").collect())
     assert got == [1, 3]
+
+
+def test_window_restricted_orders_equal_filtered(spark, odd_dir):
+    from churnscope.sources.raw import read_raw
+
+    d = date.fromisoformat
+    # Made-up orders: 1 differs across the window edge, 2 repeats exactly,
+    # 3 has a NULL-amount copy outside the window, 4 differs inside it.
+    rows = [(1, 1, d("2024-06-30"), 5.0, "Completed"), (1, 1, d("2024-07-01"), 5.0, "Completed"),
+            (2, 2, d("2024-02-01"), 7.0, None), (2, 2, d("2024-02-01"), 7.0, None),
+            (3, 3, d("2024-03-01"), 9.0, "Returned"), (3, 3, d("2023-03-01"), None, "Returned"),
+            (4, 4, d("2024-03-01"), 1.0, "Completed"), (4, 4, d("2024-03-01"), 2.0, "Completed")]
+    made_up = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, "
+                                          "total_amount double, status string")
+    for df in (made_up, read_raw(spark, odd_dir, "purchase_orders")):
+        for start, end in [(d("2024-01-01"), d("2024-06-30")), (d("2024-01-01"), d("2024-08-31")),
+                           (d("2023-10-01"), d("2023-12-31"))]:
+            fast = cleaning.valid_orders_between(df, start, end)
+            slow = cleaning.valid_orders(df).where(f"order_date BETWEEN '{start}' AND '{end}'")
+            assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+    got = sorted(r["order_id"] for r in cleaning.valid_orders_between(
+        made_up, d("2024-01-01"), d("2024-06-30")).collect())
+    assert got == [2, 3]
