@@ -15,13 +15,13 @@ BACKTEST_CUTOFFS = [date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31), dat
 
 def churn_rate_by_segment_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of labelled customers per region and segment."""
-    return analytics.churn_rate_by_segment_region(ShopData(spark, source_dir).labels)
+    return analytics.churn_rate_by_segment_region(ShopData(spark, source_dir).labels_alone)
 
 
 def churn_by_signup_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of labelled customers per sign-up month."""
     data = ShopData(spark, source_dir)
-    return analytics.churn_by_signup_cohort(data.labels, data.customers)
+    return analytics.churn_by_signup_cohort(data.labels_alone, data.customers)
 
 
 def churn_rate_by_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn labels, stored as the ``customer_labels`` snapshot and read back."""
     store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
-    version = store.write(ShopData(spark, source_dir).labels, "customer_labels")
+    version = store.write(ShopData(spark, source_dir).labels_alone, "customer_labels")
     return store.read("customer_labels", version)
 
 
