@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from churnscope.config import FEATURE_COLUMNS, KEY_COLUMN, LABEL_COLUMN
 from churnscope.functions.scoring import risk_tier
-from churnscope.operators.prepare import clean_features, class_weight_map
+from churnscope.operators.prepare import clean_features, class_weight_map, lookup_customer
 
 CANDIDATES = ("logistic", "random_forest", "boosted_trees")
 
@@ -158,6 +158,15 @@ def score_customers(bundle: ModelBundle, features: DataFrame) -> DataFrame:
     return scored.withColumn("tier", risk_tier("probability"))
 
 
+def score_customer(bundle: ModelBundle, features: DataFrame, customer_id: int) -> DataFrame:
+    """One customer's probability rounded to 4 places, tier from the exact
+    value, and the unfilled features; raises when the customer is unknown."""
+    row = lookup_customer(features, customer_id)
+    scored = score_customers(bundle, row)
+    return scored.join(row, KEY_COLUMN).select(
+        KEY_COLUMN, F.round("probability", 4).alias("probability"), "tier", *FEATURE_COLUMNS)
+
+
 def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
     """(feature, importance) of a tree-ensemble pipeline, largest first."""
     values = model.stages[-1].featureImportances.toArray().tolist()

@@ -42,6 +42,19 @@ def lookup_customers(features: DataFrame, ids: DataFrame) -> DataFrame:
     return features.join(ids.select(KEY_COLUMN), KEY_COLUMN, "left_semi")
 
 
+class CustomerNotFound(KeyError):
+    """Raised when a single requested customer has no feature row."""
+
+
+def lookup_customer(features: DataFrame, customer_id: int) -> DataFrame:
+    """The feature row of one customer; raises ``CustomerNotFound`` when the
+    customer has none (the filter runs in Spark; one row at most is fetched)."""
+    row = features.where(F.col(KEY_COLUMN) == F.lit(customer_id))
+    if not row.take(1):
+        raise CustomerNotFound(customer_id)
+    return row
+
+
 def customer_profile(customers: DataFrame, features: DataFrame) -> DataFrame:
     """Customer attributes followed by the 14 features, for customers with both."""
     return customers.join(features, KEY_COLUMN).select(

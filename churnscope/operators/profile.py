@@ -12,12 +12,18 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from churnscope.functions.text import norm_text
 
 PROFILE_FEATURES = ("recency_days", "frequency", "monetary")
 
 
+def numeric_columns(df: DataFrame) -> DataFrame:
+    """Only the numeric columns of ``df``."""
+    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
+
+
 def long_form(df: DataFrame, cols) -> DataFrame:
     """(feature, value) rows, value as double."""
     return df.select(F.explode(F.array(*[

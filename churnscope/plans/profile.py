@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from churnscope.config import FEATURE_COLUMNS
 from churnscope.operators import prepare, profile
 from churnscope.plans.context import ShopData
 from churnscope.sources.raw import SCHEMAS, read_raw, table_path
-from churnscope.sources.tables import path_exists
+from churnscope.session import source_workspace
+from churnscope.sources.tables import TableStore, new_version_id, path_exists
 
 
 def _profile(data: ShopData) -> DataFrame:
@@ -77,3 +79,27 @@ def table_overview(spark: SparkSession, source_dir: str,
         else:
             tables[name] = spark.read.parquet(path)
     return profile.table_overview(spark, tables)
+
+
+def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exploratory report: region counts, histograms, kernel densities and
+    correlations of the profiled customers, each stored as a table; returns
+    (table_name, rows) per stored table.  The profile is persisted once for
+    all four."""
+    store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
+    run = new_version_id()
+    prof = _profile(ShopData(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = {
+            "eda_region_distribution": profile.region_distribution(prof),
+            "eda_feature_histogram": profile.feature_histogram(prof),
+            "eda_feature_density": profile.feature_density(prof),
+            "eda_feature_correlation": profile.feature_correlation(prof, FEATURE_COLUMNS),
+        }
+        counts = []
+        for name, df in parts.items():
+            store.write(df, name, run)
+            counts.append((name, store.read(name, run).count()))
+    finally:
+        prof.unpersist()
+    return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -123,3 +123,15 @@ def test_models_learn_planted_signal(spark, planted, name, tmp_path):
         assert len(imp) == len(FEATURE_COLUMNS)
         assert sum(r[1] for r in imp) == pytest.approx(1.0)
         assert imp[0]["feature"] == "recency_days"
+
+
+def test_single_customer_lookup_and_score(spark, planted):
+    from churnscope.operators.prepare import CustomerNotFound, lookup_customer
+
+    train = planted.where("split = 'train'")
+    bundle = ModelBundle(models.train_forest(train, SMALL), ModelMetadata("random_forest"))
+    some_id = planted.select("customer_id").first()[0]
+    row = models.score_customer(bundle, planted.drop("split", "is_churned"), some_id).collect()
+    assert len(row) == 1 and 0 <= row[0]["probability"] <= 1
+    with pytest.raises(CustomerNotFound):
+        lookup_customer(planted, -1)

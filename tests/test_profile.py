@@ -82,3 +82,17 @@ def test_density_skips_zero_deviation(spark):
     assert prof_ops.feature_density(df, ["x"]).count() == 0
     df2 = df.union(spark.createDataFrame([(3, 4.0)], df.schema))
     assert prof_ops.feature_density(df2, ["x"]).where(F.col("density") > 0).count() == 200
+
+
+def test_numeric_columns_and_formats(spark):
+    from churnscope.functions.formatting import currency, percent, signed_percent
+
+    df = spark.createDataFrame([(1, "a", 0.1234, -1234.5)], "k long, s string, r double, m double")
+    assert prof_ops.numeric_columns(df).columns == ["k", "r", "m"]
+    row = df.select(percent("r"), currency("m"), signed_percent(F.col("r") * 100),
+                    signed_percent(F.lit(-5.0))).collect()[0]
+    assert tuple(row) == ("12.3%", "-$1,234.50", "+12.3%", "-5.0%")
+
+
+def test_eda_report(spark, odd_dir):
+    assert_same_rows(profile.eda_report(spark, odd_dir), odd_dir, reference_sql("eda_report"))
