@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import FEATURE_COLUMNS, KEY_COLUMN, LABEL_COLUMN
 from churnscope.operators.ordering import running_totals
+from churnscope.session import checkpoint_dir
 
 
 def training_matrix(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -84,8 +85,11 @@ def stratified_split(df: DataFrame, test_fraction: float = 0.3, seed: int = 42,
     smallest hashes (key breaks ties) go to test.  The hash depends only on the
     key and the seed, so the split does not change with partitioning or row
     order.  Ranks come from ``running_totals``, so a class holding most rows is
-    still ranked by many tasks.
+    still ranked by many tasks.  The input is checkpointed first because it is
+    read three times (class sizes, ranks, result).
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = split_quotas(sizes, test_fraction)
     ranked = running_totals(

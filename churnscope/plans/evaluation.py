@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import metrics, prepare
 from churnscope.plans.context import ShopData
+from churnscope.session import checkpoint_dir
 
 
 def stand_in_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both stand-in models' scores for every labelled customer, checkpointed:
+    each metric reads them in several branches, and the checkpoint computes
+    features and labels once."""
+    checkpoint_dir(spark)
     data = ShopData(spark, source_dir)
-    return metrics.stand_in_predictions(prepare.training_matrix(data.features, data.labels))
+    preds = metrics.stand_in_predictions(prepare.training_matrix(data.features, data.labels))
+    return preds.checkpoint(eager=True)
 
 
 def average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
