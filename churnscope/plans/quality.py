@@ -15,7 +15,7 @@ from churnscope.session import source_workspace
 from churnscope.sources.tables import TableStore
 
 
-def _checks(data: ShopData):
+def _suite_checks(data: ShopData):
     raw = data.raw
     return quality.build_checks(
         raw.customers, raw.purchase_orders, raw.order_items,
@@ -24,7 +24,7 @@ def _checks(data: ShopData):
 
 def _one(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _checks(ShopData(spark, source_dir))[name]()
+        return _suite_checks(ShopData(spark, source_dir))[name]()
     job.__name__ = name
     job.__doc__ = f"Run the {name} check; one row (check_name, violations, status)."
     return job
@@ -57,7 +57,7 @@ def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        results = quality.run_suite(spark, _checks(data))
+        results = quality.run_suite(spark, _suite_checks(data))
         store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
         version = store.write(results.coalesce(1), "check_results")
     finally:
