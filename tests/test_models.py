@@ -135,3 +135,21 @@ def test_single_customer_lookup_and_score(spark, planted):
     assert len(row) == 1 and 0 <= row[0]["probability"] <= 1
     with pytest.raises(CustomerNotFound):
         lookup_customer(planted, -1)
+
+
+def test_requested_customers_scored_once(spark, planted):
+    from churnscope.operators.prepare import lookup_customers
+
+    train = planted.where("split = 'train'")
+    bundle = ModelBundle(models.train_forest(train, SMALL), ModelMetadata("random_forest"))
+    ids = [r[0] for r in planted.select("customer_id").limit(3).collect()]
+    # Made-up scoring requests: a repeated id, an unknown id and a NULL id.
+    requests = spark.createDataFrame(
+        [(ids[0],), (ids[0],), (ids[1],), (ids[2],), (-5,), (None,)], "customer_id long")
+    feats = planted.drop("split", "is_churned")
+    wanted = requests.where("customer_id IS NOT NULL").distinct()
+    scored = models.score_customers(bundle, lookup_customers(feats, wanted)).collect()
+    assert sorted(r["customer_id"] for r in scored) == sorted(ids)
+    for r in scored:
+        expected = "HIGH" if r["probability"] >= 0.7 else "MEDIUM" if r["probability"] >= 0.4 else "LOW"
+        assert r["tier"] == expected
