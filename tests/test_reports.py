@@ -38,3 +38,28 @@ JOBS = [
 @pytest.mark.parametrize("name,job,ordered", JOBS, ids=[j[0] for j in JOBS])
 def test_matches_reference(spark, odd_dir, name, job, ordered):
     assert_same_rows(job(spark, odd_dir), odd_dir, reference_sql(name), ordered=ordered)
+
+
+def test_retention_actions_use_known_tiers_only(spark):
+    from churnscope.operators import portfolio as pf
+
+    scored = spark.createDataFrame([(1, "HIGH"), (2, "LOW"), (3, None)],
+                                   "customer_id long, tier string")
+    # A made-up playbook with a lower-case duplicate and an unknown tier.
+    book = spark.createDataFrame(
+        [("HIGH", "s1", "a1", "o1", "c1"), ("LOW", "s3", "a3", "o3", "c3"),
+         ("high", "x", "x", "x", "x"), ("VIP", "y", "y", "y", "y")],
+        "tier string, strategy string, action string, offer string, channel string")
+    got = {r["customer_id"]: r["strategy"] for r in pf.retention_actions(scored, book).collect()}
+    assert got == {1: "s1", 2: "s3"}
+
+
+def test_key_indicator_positions(spark):
+    from churnscope.operators import portfolio as pf
+
+    feats = spark.createDataFrame([(1, 0.5, 0.5, None, 3)],
+                                  "customer_id long, trend_ratio double, cancel_rate double, "
+                                  "return_rate double, avg_days_between_orders long")
+    got = [(r["indicator"], r["position"]) for r in
+           pf.key_indicators(feats).orderBy("position").collect()]
+    assert got == [("avg_days_between_orders", 1), ("cancel_rate", 2), ("trend_ratio", 3)]
