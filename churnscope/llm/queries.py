@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.llm import (line_dedup, mixing, near_duplicates as near, scaled_sketch, token_counts,
-                            url_blocks, warc)
+from churnscope.llm import (decontamination, line_dedup, mixing, near_duplicates, scaled_sketch,
+                            repeated_spans, token_counts, toxicity, url_blocks, warc)
 from churnscope.llm.storage import read_table
 
 #: Block and allow rules for page addresses: verdict, host, path.
@@ -38,7 +38,7 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents whose word shingles are at least 75% the same."""
-    return near.near_duplicates(read_table(spark, source_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))
 
 
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,3 +49,20 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of any document, exactly or nearly."""
     return line_dedup.repeated_lines(read_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.benchmark_matches(read_table(spark, source_dir, "documents"),
+                                             read_table(spark, source_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of each document."""
+    return toxicity.score_toxicity(read_table(spark, source_dir, "documents"),
+                                   read_table(spark, source_dir, "labels"))
+
+
+def repeated_text_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs more than once."""
+    return repeated_spans.remove_repeated_spans(read_table(spark, source_dir, "documents"))
