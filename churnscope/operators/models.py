@@ -198,8 +198,8 @@ def save_bundle(bundle: ModelBundle, path: str, spark: SparkSession) -> None:
 def load_bundle(path: str, spark: SparkSession) -> ModelBundle:
     row = spark.read.schema(METADATA_SCHEMA).json(f"{path}/metadata").collect()[0]
     meta = ModelMetadata(**row.asDict())
-    scaler = PipelineModel.load(f"{path}/scaler") if meta.needs_scaling else None
-    return ModelBundle(PipelineModel.load(f"{path}/model"), meta, scaler)
+    scaler = PipelineModel.read().session(spark).load(f"{path}/scaler") if meta.needs_scaling else None
+    return ModelBundle(PipelineModel.read().session(spark).load(f"{path}/model"), meta, scaler)
 
 
 def metadata_json(meta: ModelMetadata) -> str:

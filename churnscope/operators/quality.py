@@ -82,7 +82,7 @@ def _in(col: str, start, end) -> Column:
 def churned_inactive(labels: DataFrame, orders: DataFrame,
                      w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Churned customers that do have a prediction-window order."""
-    pred = orders.where(_in("order_date", w.pred_start, w.pred_end)).select("customer_id")
+    pred = orders.where(_in("order_date", w.pred_start, w.pred_end)).select("customer_id").distinct()
     bad = labels.where(F.col("is_churned") == 1).join(pred, "customer_id", "left_semi")
     return _result("dq_churned_inactive", bad.agg(F.count(F.lit(1))))
 
@@ -90,7 +90,7 @@ def churned_inactive(labels: DataFrame, orders: DataFrame,
 def retained_active(labels: DataFrame, orders: DataFrame,
                     w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Safe customers without a prediction-window order."""
-    pred = orders.where(_in("order_date", w.pred_start, w.pred_end)).select("customer_id")
+    pred = orders.where(_in("order_date", w.pred_start, w.pred_end)).select("customer_id").distinct()
     bad = labels.where(F.col("is_churned") == 0).join(pred, "customer_id", "left_anti")
     return _result("dq_retained_active", bad.agg(F.count(F.lit(1))))
 
@@ -98,7 +98,7 @@ def retained_active(labels: DataFrame, orders: DataFrame,
 def label_population(labels: DataFrame, orders: DataFrame,
                      w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Labelled customers without an observation-window order."""
-    obs = orders.where(_in("order_date", w.obs_start, w.obs_end)).select("customer_id")
+    obs = orders.where(_in("order_date", w.obs_start, w.obs_end)).select("customer_id").distinct()
     bad = labels.join(obs, "customer_id", "left_anti")
     return _result("dq_label_population", bad.agg(F.count(F.lit(1))))
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import analytics
+from churnscope.operators import analytics, cleaning
 from churnscope.plans.context import ShopData
 
 BACKTEST_CUTOFFS = [date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30)]
@@ -25,9 +25,12 @@ def churn_by_signup_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_rate_by_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Churn rate at each monthly backtest cutoff."""
+    """Churn rate at each monthly backtest cutoff, from orders of the dates these cover."""
     data = ShopData(spark, source_dir)
-    return analytics.churn_rate_by_cutoff(data.customers, data.orders, BACKTEST_CUTOFFS)
+    windows = analytics.cutoff_windows(BACKTEST_CUTOFFS, 6, 2)
+    orders = cleaning.valid_orders_between(data.raw.purchase_orders, min(w[1] for w in windows),
+                                           max(w[2] for w in windows))
+    return analytics.churn_rate_by_cutoff(data.customers, orders, BACKTEST_CUTOFFS)
 
 
 def feature_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ class ModelJobs:
         self.data = ShopData(spark, source_dir)
         self.root = source_workspace(spark, source_dir, "models",
                                      _fingerprint(spark, source_dir, self.settings))
+        self.store = TableStore(spark, f"{self.root}/selected")
         self._prepared: DataFrame | None = None
 
     def _exists(self, path: str) -> bool:
@@ -67,14 +68,12 @@ class ModelJobs:
         return self._prepared
 
     def _train_rows(self) -> DataFrame:
-        """Train rows in partitions of about ``ROWS_PER_TRAINING_PARTITION``:
-        iterative learners run one small job per tree level, so tiny tasks
-        cost more in scheduling than in work."""
+        """Train rows laid out by key, in a number of partitions that follows from
+        their count alone.  Forests draw their samples per partition, so the same
+        rows give the same model whatever the session's partition settings."""
         train = self.prepared.where(F.col("split") == "train")
-        rows = train.count()
-        current = train.rdd.getNumPartitions()
-        wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-        return train.coalesce(wanted) if wanted < current else train
+        parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
+        return train.repartition(parts, KEY_COLUMN).sortWithinPartitions(KEY_COLUMN)
 
     def _fit(self, name: str) -> ModelBundle:
         s = self.settings
@@ -117,13 +116,15 @@ class ModelJobs:
         winner = bundles[best["model"]]
         winner.metadata = ModelMetadata(best["model"], best["pr_auc"], best["roc_auc"], best["f1"],
                                         list(FEATURE_COLUMNS), winner.metadata.needs_scaling)
-        models.save_bundle(winner, f"{self.root}/{WINNER}", self.spark)
+        path = f"{self.root}/{WINNER}/{new_version_id()}"
+        models.save_bundle(winner, path, self.spark)
+        # Readers follow this record, so a stop during the save leaves the last model in force.
+        self.store.write(self.spark.createDataFrame([(path,)], "path string"), WINNER)
         return self.spark.createDataFrame(rows, comparison.schema), winner
 
     def winner(self) -> ModelBundle:
-        path = f"{self.root}/{WINNER}"
-        if self._exists(f"{path}/metadata/_SUCCESS"):
-            return models.load_bundle(path, self.spark)
+        if self.store.exists(WINNER):
+            return models.load_bundle(self.store.read(WINNER).first()["path"], self.spark)
         return self.select()[1]
 
 

@@ -4,7 +4,6 @@ workspace where jobs keep the tables, models and exports they write."""
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -18,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,5 +76,8 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 def source_workspace(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Workspace subfolder private to one set of source tables."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(source_dir)
+    full = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    digest = hashlib.sha1(full.encode()).hexdigest()[:12]
     return workspace(spark, f"src-{digest}", *parts)
