@@ -4,169 +4,239 @@ Lines are compared as sets of words.  An exact similarity join finds the pairs w
 comparing all lines: words are ordered by rarity, and two sets with a Jaccard
 similarity of ``t`` must share one of the first ``n - ceil(t * n) + 1`` words of their
 ``n``.  Lines that share such a word are compared further only where their
-lengths, the word's positions and small bit maps of their words allow the similarity, and the
-words themselves decide.
+lengths, the word's positions and a small bit map of their words allow the similarity,
+and the word sets themselves decide.
 
-Lines with equal sets collapse before the join.  Edited copies of one line in large
-numbers are first compared with a few neighbours; only those without a match there
-meet the whole group.
+Lines with equal sets collapse before the join.  The lines of a rare word lie side by side in
+order of size, in as many partitions as they need.  Each meets its neighbours until an earlier
+line may match; only lines of large groups that stay without a confirmed match meet the rest.
+
+Spark deals out, joins and groups the lines; hashing and comparing them runs on Arrow batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.storage import stored
+from churnscope.llm.words import word_hashes
 
 #: Word hashes fall into so many classes, whose counts give the rarity order.
 CLASSES = 1 << 16
-#: Earlier lines of a group that each line is compared with at first.
-NEIGHBOURS = 4
-_SPACE = r"[\x20\x09-\x0D]+"
-
-
-def line_words(line: Column) -> Column:
-    """The distinct words of a line, in lower case."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), _SPACE)), "")
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    return (docs.where("doc_id IS NOT NULL")
-            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
-
-
-def _class_ranks(docs: DataFrame) -> Column:
-    """Array of each word class's place by count, rarest first: one number per class."""
-    words = docs.select(F.explode(F.split(F.lower("text"), _SPACE)).alias("word"))
-    counts = {r[0]: r[1] for r in words.groupBy(
-        F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")).count().collect()}
-    order = sorted(range(CLASSES), key=lambda c: (counts.get(c, 0), c))
-    ranks = [0] * CLASSES
-    for rank, number in enumerate(order):
-        ranks[number] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-
-
-def _bits(codes: Column) -> Column:
-    """64 bits; each word flips one, so two maps differ in no more bits than sets in words."""
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"),
-                        F.shiftrightunsigned(code, 8).bitwiseAND(F.lit(63)).cast("int"))))
-
-
-def _index(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
-    """Per line: size, keys of its word set, its rarest words in order, and a bit map."""
-    ranks = _class_ranks(docs)
-    # rarity first, then hash: sorting the codes sorts the words by rarity
-    code = lambda w: F.shiftleft(ranks[F.pmod(F.xxhash64(w), F.lit(CLASSES)).cast("int")], 47
-                                 ).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit(2**47 - 1)))
-    n = F.size("codes")
-    return (_lines(docs).select("doc_id", "line_no", F.array_sort(
-                F.transform(line_words(F.col("line")), code)).alias("codes"))
-            .where(n >= least_words)
-            .select("doc_id", "line_no", n.alias("n"), F.xxhash64("codes").alias("key"),
-                    F.xxhash64(F.lit(1), "codes").alias("key2"), _bits(F.col("codes")).alias("bits"),
-                    F.slice("codes", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("rare")))
-
-
-def _may_match(one: str, other: str, percent: int, maps: tuple[str, ...]) -> Column:
+#: Neighbours on either side that a line meets in a word's group at first; the rest follow if none matches.
+NEIGHBOURS = 256
+#: Rows that a task compares at once; groups at the edge of such a block meet their rest later.
+BLOCK = 100_000
+#: Lines per Arrow batch that a task returns.
+BATCH = 20_000
+
+Batches = Iterator[pa.RecordBatch]
+_INDEX = "doc_id long, line_no int, n int, key long, key2 long, bits long, rare array<long>"
+_POSTING = ["word", "doc_id", "line_no", "n", "spot", "bits"]
+
+
+def _hashes(line: str) -> np.ndarray:
+    return word_hashes(line.lower())
+
+
+def _count_classes(batches: Batches) -> Batches:
+    """Words of a task by class."""
+    counts = np.zeros(CLASSES, np.int64)
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            classes = (_hashes(text) % np.uint64(CLASSES)).astype(np.int64)
+            if len(classes) > CLASSES // 8:
+                counts += np.bincount(classes, minlength=CLASSES)
+            else:
+                np.add.at(counts, classes, 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["class", "words"])
+
+
+def _class_ranks(docs: DataFrame) -> np.ndarray:
+    """Each word class's place by count, rarest first: one number per class."""
+    counts = np.zeros(CLASSES, np.int64)
+    for row in (docs.where("text IS NOT NULL").select("text")
+                .mapInArrow(_count_classes, "class long, words long")
+                .groupBy("class").agg(F.sum("words").alias("words")).collect()):
+        counts[row["class"]] = row["words"]
+    ranks = np.empty(CLASSES, np.uint16)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(CLASSES)
+    return ranks
+
+
+def _index(ranks: np.ndarray, percent: int, least_words: int) -> Callable[[Batches], Batches]:
+    """Per line: size, keys of its word set, a bit map of it, and its rarest words in order."""
+    fields = ["doc_id", "line_no", "n", "key", "key2", "bits", "rare"]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    classes, low, high = np.uint64(CLASSES - 1), np.uint64(16), np.uint64(48)
+
+    def rows(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for line_no, line in enumerate(text.split("\n")):
+                    words = _hashes(line)
+                    if len(words) < least_words:
+                        continue
+                    # rarity first, then the rest of the hash: no two hashes share a code
+                    codes = (ranks[words & classes].astype(np.uint64) << high) | (words >> low)
+                    codes.sort()
+                    if (codes[1:] == codes[:-1]).any():
+                        codes = codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
+                    n = len(codes)
+                    if n < least_words:
+                        continue
+                    # each word flips one bit, so two maps differ in no more bits than sets in words
+                    bits = np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint64(63)))
+                    key = xxhash.xxh3_128_digest(codes.tobytes())
+                    yield (doc_id, line_no, n, int.from_bytes(key[:8], "big", signed=True),
+                           int.from_bytes(key[8:], "big", signed=True), int(bits.astype(np.int64)),
+                           codes[:n - -(-n * percent // 100) + 1].view(np.int64))
+
+    def batch_of(lines: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values, kind) for values, kind in zip(zip(*lines), types)], fields)
+
+    def run(batches: Batches) -> Batches:
+        lines = []
+        for row in rows(batches):
+            lines.append(row)
+            if len(lines) == BATCH:
+                yield batch_of(lines)
+                lines = []
+        if lines:
+            yield batch_of(lines)
+
+    return run
+
+
+def _blocks(batches: Batches) -> Iterator[np.ndarray]:
+    """The columns of the batches as integers, in blocks of some size."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns]))
+        size += batch.num_rows
+        if size >= BLOCK:
+            yield np.concatenate(parts, axis=1)
+            parts, size = [], 0
+    if size:
+        yield np.concatenate(parts, axis=1)
+
+
+def _compare(percent: int) -> Callable[[Batches], Batches]:
+    """Postings in order of word and size, each with the nearest earlier line that it may match.
+
+    Returned are rows with such a line and all rows of groups in which a row is ``open``:
+    one that has not met every line of its group that its size allows.
+    """
+    names = [*_POSTING, "open", "match_doc_id", "match_line_no"]
+
+    def run(batches: Batches) -> Batches:
+        for rows in _blocks(batches):
+            word, doc, line, n, spot, bits = rows
+            at = np.arange(len(word))
+            group = np.cumsum(np.concatenate(([0], word[1:] != word[:-1])))
+            match = np.full_like(at, -1)
+            is_open = (group == 0) | (group == group[-1])  # may go on outside the block
+            for way in (-1, 1):
+                a = at[match < 0]
+                for lag in range(way, way * (NEIGHBOURS + 1), way):
+                    a = a[(a + lag >= 0) & (a + lag < len(at))]
+                    b = a + lag
+                    near = ((group[a] == group[b])
+                            & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])))
+                    a, b = a[near], b[near]
+                    if not len(a):
+                        break
+                    both = n[a] + n[b]
+                    differ = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64)
+                    fits = (((100 + percent) * differ <= (100 - percent) * both)
+                            & ((100 + percent) * np.minimum(n[a] - spot[a], n[b] - spot[b]) >= percent * both)
+                            & ((doc[b] < doc[a]) | ((doc[b] == doc[a]) & (line[b] < line[a]))))
+                    match[a[fits]] = b[fits]
+                    a = a[~fits]
+                is_open[a] = True
+            is_open |= match >= 0
+            whole = np.bincount(group, weights=is_open) > 0
+            kept = np.flatnonzero(whole[group])
+            none = match[kept] < 0
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, rows[:, kept]), pa.array(is_open[kept]),
+                 *(pa.array(rows[k, match[kept]], mask=none) for k in (1, 2))], names)
+
+    return run
+
+
+def _word_sets(batches: Batches) -> Batches:
+    """The distinct word hashes of the ``wanted`` lines of each text."""
+    for batch in batches:
+        docs, numbers, sets = [], [], []
+        for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            lines = text.split("\n")
+            for k in wanted:
+                if k < len(lines):  # rows with the same id can differ in length
+                    docs.append(doc_id)
+                    numbers.append(k)
+                    sets.append(np.unique(_hashes(lines[k])).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int64()),
+             pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "line_no", "words"])
+
+
+def _may_match(one: str, other: str, percent: int) -> Column:
     """Whether sizes, the shared word's positions and bit maps allow the similarity."""
     a, b = (lambda c: F.col(f"{one}.{c}")), (lambda c: F.col(f"{other}.{c}"))
     both = a("n") + b("n")
-    differ = sum((F.bit_count(a(m).bitwiseXOR(b(m))) for m in maps[1:]),
-                 F.bit_count(a(maps[0]).bitwiseXOR(b(maps[0]))))
     left = F.least(a("n") - a("spot"), b("n") - b("spot"))
     return ((100 * F.least(a("n"), b("n")) >= percent * F.greatest(a("n"), b("n")))
             & ((100 + percent) * left >= percent * both)
-            & ((100 + percent) * differ <= (100 - percent) * both))
-
-
-def _postings(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """``word`` and a struct of the line, for each of its rarest words."""
-    at = F.struct("doc_id", "line_no", "n", "spot", *columns)
-    return (lines.select("*", F.posexplode("rare").alias("spot", "word"))
-            .select("word", at.alias("line")).repartition("word"))
-
-
-def _neighbours(postings: DataFrame, ways: tuple[int, ...], percent: int,
-                maps: tuple[str, ...]) -> DataFrame:
-    """Each posting with ``near``: the neighbours in its word's group that it may match."""
-    group = Window.partitionBy("word").orderBy("line")
-    first = F.first("line").over(group.rowsBetween(Window.unboundedPreceding, 0))
-    found = postings.select("*", first.alias("near0"), *[
-        F.lag("line", k).over(group).alias(f"near{i}") for i, k in enumerate(ways, 1)])
-    names = [f"near{i}" for i in range(len(ways) + 1)]
-    other = lambda c: (F.struct(F.col(f"{c}.doc_id"), F.col(f"{c}.line_no"))
-                       != F.struct("line.doc_id", "line.line_no"))
-    return found.select("word", "line", F.array_compact(F.array(*[
-        F.when(other(c) & _may_match("line", c, percent, maps),
-               F.struct(f"{c}.doc_id", f"{c}.line_no")) for c in names])).alias("near"))
-
-
-def _suspects(lines: DataFrame, percent: int) -> DataFrame:
-    """Lines that may match any other, by their bit maps: ``doc_id``, ``line_no``."""
-    postings = _postings(lines, ["bits"])
-    near = _neighbours(postings, (1, -1), percent, ("bits",))
-    alone = near.where("size(near) = 0").select("word", F.col("line").alias("a"))
-    others = postings.select("word", F.col("line").alias("b"))
-    pairs = alone.join(others, "word").where(
-        ((F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no")))
-        & _may_match("a", "b", percent, ("bits",)))
-    both = near.where("size(near) > 0").select(F.explode(F.concat(F.array(F.struct(
-        "line.doc_id", "line.line_no")), "near")).alias("at")).unionByName(
-        pairs.select(F.explode(F.array(F.struct("a.doc_id", "a.line_no"),
-                                       F.struct("b.doc_id", "b.line_no"))).alias("at")))
-    return both.select("at.*").distinct()
-
-
-def _confirmed(pairs: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+            & ((100 + percent) * F.bit_count(a("bits").bitwiseXOR(b("bits"))) <= (100 - percent) * both))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose word sets are similar: the later line, its earliest match and the similarity."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = (pairs.select("doc_id", "line_no").union(pairs.select("match_doc_id", "match_line_no"))
+              .groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
+    words = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+                   .mapInArrow(_word_sets, "doc_id long, line_no long, words array<long>")
+                   .dropDuplicates(["doc_id", "line_no"]), "line-words")
     one = words.select("doc_id", "line_no", F.col("words").alias("own"))
     other = words.select(F.col("doc_id").alias("match_doc_id"), F.col("line_no").alias("match_line_no"),
                          F.col("words").alias("theirs"))
     common = F.size(F.array_intersect("own", "theirs"))
     total = F.size("own") + F.size("theirs") - common
-    return (pairs.distinct().join(one, ["doc_id", "line_no"])
-            .join(other, ["match_doc_id", "match_line_no"])
-            .where(100 * common >= percent * total)
-            .groupBy("doc_id", "line_no")
-            .agg(F.min(F.struct("match_doc_id", "match_line_no", (common / total).alias("similarity")))
-                 .alias("match")).select("doc_id", "line_no", "match.*"))
+    return stored(pairs.join(one, ["doc_id", "line_no"])
+                  .join(other, ["match_doc_id", "match_line_no"])
+                  .where(100 * common >= percent * total)
+                  .groupBy("doc_id", "line_no")
+                  .agg(F.min(F.struct("match_doc_id", "match_line_no", (common / total).alias("similarity")))
+                       .alias("match")).select("doc_id", "line_no", "match.*"), "line-matches")
 
 
 def _similar(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Matches among lines with distinct word sets."""
-    suspects = _suspects(lines, percent)
-    wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    text = F.split("text", "\n")
-    words = stored(docs.select("doc_id", "text").join(wanted, "doc_id")
-                   .select("doc_id", text.alias("lines"), F.explode("wanted").alias("line_no"))
-                   .select("doc_id", "line_no", line_words(F.get("lines", "line_no")).alias("words"))
-                   .groupBy("doc_id", "line_no").agg(F.min("words").alias("words")), "line-words")
-    codes = F.transform("words", lambda w: F.xxhash64(w))
-    maps = tuple(f"map{k}" for k in range(4))  # a quarter of the words each: one map of 256 bits
-    part = lambda k: F.filter(codes, lambda code: code.bitwiseAND(F.lit(3)) == k)
-    known = lines.join(words, ["doc_id", "line_no"]).select(
-        "doc_id", "line_no", "n", "rare",
-        *[_bits(part(k)).alias(m) for k, m in enumerate(maps)])
-    postings = _postings(stored(known, "line-maps"), ["rare", *maps])
-    near = _neighbours(postings, tuple(range(1, NEIGHBOURS)), percent, maps)
-    pairs = near.select("line.doc_id", "line.line_no", F.explode("near").alias("match")).select(
-        "doc_id", "line_no", F.col("match.doc_id").alias("match_doc_id"),
-        F.col("match.line_no").alias("match_line_no"))
-    found = stored(_confirmed(pairs, words, percent), "line-matches")
-    open_ = postings.select("word", F.col("line").alias("a"), "line.doc_id", "line.line_no").join(
-        found, ["doc_id", "line_no"], "left_anti")
-    before = lambda c: F.slice(f"{c}.rare", F.lit(1), F.col(f"{c}.spot"))
-    rest = open_.select("word", "a").join(
-        postings.select("word", F.col("line").alias("b")), "word").where(
+    order = ["word", "n", "doc_id", "line_no"]
+    postings = (lines.select("*", F.posexplode("rare").alias("spot", "word")).select(*_POSTING)
+                .repartitionByRange(*order).sortWithinPartitions(*order))
+    met = stored(postings.mapInArrow(_compare(percent), "word long, doc_id long, line_no long, n long, "
+                                     "spot long, bits long, open boolean, match_doc_id long, "
+                                     "match_line_no long"), "line-candidates")
+    found = _confirmed(docs, met.where("match_doc_id IS NOT NULL").select(
+        "doc_id", "line_no", "match_doc_id", "match_line_no"), percent)
+    alone = met.where("open").join(found, ["doc_id", "line_no"], "left_anti")
+    rest = alone.alias("a").join(met.alias("b"), "word").where(
         (F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no"))
-        & _may_match("a", "b", percent, maps)
-        & ~F.arrays_overlap(before("a"), before("b")))  # each pair at its first shared word
-    pairs = rest.select("a.doc_id", "a.line_no", F.col("b.doc_id").alias("match_doc_id"),
-                        F.col("b.line_no").alias("match_line_no"))
-    return found.unionByName(_confirmed(pairs, words, percent))
+        & _may_match("a", "b", percent))
+    return found.unionByName(_confirmed(docs, rest.select(
+        "a.doc_id", "a.line_no", F.col("b.doc_id").alias("match_doc_id"),
+        F.col("b.line_no").alias("match_line_no")), percent))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -179,17 +249,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     Texts that are null have no lines, and rows without ``doc_id`` are left out.  Repeated rows count
     as one document.  Other columns of ``docs`` are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    index = stored(_index(docs, percent, least_words), "line-index")
-    at = F.struct("doc_id", "line_no")
-    firsts = index.groupBy("key", "key2", "n").agg(F.min(at).alias("first"))
-    same = index.join(firsts, ["key", "key2", "n"])
-    copies = same.where(at != F.col("first")).select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("match_doc_id"),
-        F.col("first.line_no").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct()
-    lines = same.where(at == F.col("first")).dropDuplicates(["key", "key2", "n"]).select(
-        "doc_id", "line_no", "n", "bits", "rare")
-    return copies.unionByName(_similar(docs, stored(lines, "lines"), percent))
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    index = stored(docs.mapInArrow(_index(_class_ranks(docs), percent, least_words), _INDEX), "line-index")
+    first = index.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    lines = stored(index.join(first, ["key", "key2"]), "lines")
+    is_first = F.struct("doc_id", "line_no") == F.col("first")
+    copies = lines.where(~is_first).select(
+        "doc_id", F.col("line_no").cast("long"), F.col("first.doc_id").alias("match_doc_id"),
+        F.col("first.line_no").cast("long").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct()
+    return copies.unionByName(_similar(docs, lines.where(is_first), percent))
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
