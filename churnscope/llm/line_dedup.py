@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.storage import stored
-from churnscope.llm.words import word_hashes
+from churnscope.llm.words import line_word_hashes
 
 #: Word hashes fall into so many classes, whose counts give the rarity order.
 CLASSES = 1 << 16
@@ -41,16 +41,12 @@ _INDEX = "doc_id long, line_no int, n int, key long, key2 long, bits long, rare
 _POSTING = ["word", "doc_id", "line_no", "n", "spot", "bits"]
 
 
-def _hashes(line: str) -> np.ndarray:
-    return word_hashes(line.lower())
-
-
 def _count_classes(batches: Batches) -> Batches:
     """Words of a task by class."""
     counts = np.zeros(CLASSES, np.int64)
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            classes = (_hashes(text) % np.uint64(CLASSES)).astype(np.int64)
+            classes = (line_word_hashes(text)[0] % np.uint64(CLASSES)).astype(np.int64)
             if len(classes) > CLASSES // 8:
                 counts += np.bincount(classes, minlength=CLASSES)
             else:
@@ -80,13 +76,14 @@ def _index(ranks: np.ndarray, percent: int, least_words: int) -> Callable[[Batch
     def rows(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for line_no, line in enumerate(text.split("\n")):
-                    words = _hashes(line)
-                    if len(words) < least_words:
-                        continue
-                    # rarity first, then the rest of the hash: no two hashes share a code
-                    codes = (ranks[words & classes].astype(np.uint64) << high) | (words >> low)
-                    codes.sort()
+                words, line_of = line_word_hashes(text)
+                # rarity first, then the rest of the hash: no two hashes share a code
+                coded = (ranks[words & classes].astype(np.uint64) << high) | (words >> low)
+                starts = np.flatnonzero(np.diff(line_of, prepend=-1))
+                ends = np.append(starts[1:], len(words))
+                long = ends - starts >= least_words
+                for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+                    codes = np.sort(coded[start:end])
                     if (codes[1:] == codes[:-1]).any():
                         codes = codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
                     n = len(codes)
@@ -95,7 +92,7 @@ def _index(ranks: np.ndarray, percent: int, least_words: int) -> Callable[[Batch
                     # each word flips one bit, so two maps differ in no more bits than sets in words
                     bits = np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint64(63)))
                     key = xxhash.xxh3_128_digest(codes.tobytes())
-                    yield (doc_id, line_no, n, int.from_bytes(key[:8], "big", signed=True),
+                    yield (doc_id, int(line_of[start]), n, int.from_bytes(key[:8], "big", signed=True),
                            int.from_bytes(key[8:], "big", signed=True), int(bits.astype(np.int64)),
                            codes[:n - -(-n * percent // 100) + 1].view(np.int64))
 
@@ -132,8 +129,8 @@ def _blocks(batches: Batches) -> Iterator[np.ndarray]:
 def _compare(percent: int) -> Callable[[Batches], Batches]:
     """Postings in order of word and size, each with the nearest earlier line that it may match.
 
-    Returned are rows with such a line and all rows of groups in which a row is ``open``:
-    one that has not met every line of its group that its size allows.
+    A row is ``open`` if it has not met every line of its group that its size allows.
+    Returned are open rows and the lines that they may still have to meet.
     """
     names = [*_POSTING, "open", "match_doc_id", "match_line_no"]
 
@@ -163,8 +160,13 @@ def _compare(percent: int) -> Callable[[Batches], Batches]:
                     a = a[~fits]
                 is_open[a] = True
             is_open |= match >= 0
-            whole = np.bincount(group, weights=is_open) > 0
-            kept = np.flatnonzero(whole[group])
+            # sizes ascend in a group, so the lines that an open one has to meet are a range
+            scale = n.max() * 100 // percent + 2
+            first = np.searchsorted(group * scale + n, (group * scale - (-n * percent // 100))[is_open])
+            after = np.searchsorted(group * scale + n, (group * scale + n * 100 // percent)[is_open], "right")
+            size = len(at) + 1
+            needed = np.cumsum(np.bincount(first, minlength=size) - np.bincount(after, minlength=size))[:-1] > 0
+            kept = np.flatnonzero(needed | (group == 0) | (group == group[-1]))
             none = match[kept] < 0
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, rows[:, kept]), pa.array(is_open[kept]),
@@ -178,12 +180,12 @@ def _word_sets(batches: Batches) -> Batches:
     for batch in batches:
         docs, numbers, sets = [], [], []
         for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            lines = text.split("\n")
+            words, line_of = line_word_hashes(text)
             for k in wanted:
-                if k < len(lines):  # rows with the same id can differ in length
-                    docs.append(doc_id)
-                    numbers.append(k)
-                    sets.append(np.unique(_hashes(lines[k])).view(np.int64))
+                start, end = np.searchsorted(line_of, [k, k + 1])
+                docs.append(doc_id)
+                numbers.append(k)
+                sets.append(np.unique(words[start:end]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(docs, pa.int64()), pa.array(numbers, pa.int64()),
              pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "line_no", "words"])

@@ -6,6 +6,8 @@ A-Z lower-cased.  Both rules touch ASCII only, so they work on UTF-8 bytes.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
@@ -58,3 +60,32 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     for k in range(width):
         total = (total ^ (total >> np.uint64(29))) * _GOLDEN + hashes[k:k + count]
     return np.unique(mix(total))
+
+
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTES[[32, *range(9, 14)]] = 0
+_PLACES = mix(np.arange(1001, 1001 + (1 << 16), dtype=np.uint64))
+#: About a million characters, up to the end of a word.
+_PART = re.compile(r"[\s\S]{1,1000000}[^\x20\x09-\x0D]*")
+
+
+def line_word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the line number (from 0) of each word of a text, lower-cased in any script.
+
+    A word's hash is the sum of its bytes' codes, each times a factor for its place.
+    That needs no look-up of words, so large vocabularies cost no more than small ones.
+    """
+    hashes, lines, line = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for part in _PART.finditer(text):
+        data = np.frombuffer(part[0].lower().encode("utf-8", "replace"), np.uint8)
+        codes = _BYTES[data]
+        inside = codes != 0
+        starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+        breaks = np.flatnonzero(data == 10)
+        if len(starts):
+            place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+            codes = codes[starts[0]:] * _PLACES[place % len(_PLACES)]
+            hashes.append(mix(np.add.reduceat(codes, starts - starts[0])))
+            lines.append(np.searchsorted(breaks, starts) + line)
+        line += len(breaks)
+    return np.concatenate(hashes), np.concatenate(lines)
