@@ -259,7 +259,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     copies = lines.where(~is_first).select(
         "doc_id", F.col("line_no").cast("long"), F.col("first.doc_id").alias("match_doc_id"),
         F.col("first.line_no").cast("long").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct()
-    return copies.unionByName(_similar(docs, lines.where(is_first), percent))
+    return copies.unionByName(_similar(docs, lines.where(is_first), percent)).withColumns(
+        {name: F.col(name).cast("int") for name in ("line_no", "match_line_no")})
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
