@@ -93,44 +93,56 @@ def order_regularity(obs_orders: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS) -
         "customer_id", "avg_days_between_orders")
 
 
-def window_lines(order_items: DataFrame, orders: DataFrame,
-                 start, end) -> DataFrame:
-    """Valid lines of valid orders dated in ``start..end``, with their customer.
-
-    Lines are joined once to the valid orders (bringing customer and date),
-    then de-duplicated by item id: an item id is dropped when the rows it has
-    on ANY valid order differ, exactly as for the full table of valid lines.
-    Only afterwards is the date range applied.
+def window_lines(order_items: DataFrame, orders: DataFrame, window_orders: DataFrame,
+                 w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """Valid lines of the window's orders, with their customer.
+
+    An item id is dropped when the rows it has on ANY valid order differ.  Only lines
+    of ``window_orders`` are compared in full.  Ids that also lie on a valid order outside
+    the window are found from the two id columns: few ids name several orders, and only
+    those orders are looked up in ``orders``.
     """
-    placed = order_items.join(
-        orders.select("order_id", "customer_id", "order_date"), "order_id")
-    cols = order_items.columns + ["customer_id", "order_date"]
-    deduped = single_version_rows(placed.select(*cols), "item_id")
-    return deduped.where(F.col("order_date").between(_d(start), _d(end)))
-
-
-def item_diversity(order_items: DataFrame, orders: DataFrame,
-                   w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
+    placed = order_items.join(window_orders.select("order_id", "customer_id"), "order_id")
+    lines = single_version_rows(placed, "item_id")
+    on_several = (order_items.groupBy(F.col("item_id").alias("_item"))
+                  .agg(F.min("order_id").alias("_lo"), F.max("order_id").alias("_hi"))
+                  .where("_lo <> _hi").select("_item"))
+    places = order_items.select("item_id", "order_id").join(
+        on_several, F.col("item_id").eqNullSafe(F.col("_item"))).select("_item", "order_id")
+    outside = orders.where(~F.col("order_date").between(_d(w.obs_start), _d(w.obs_end))).join(
+        places, "order_id", "left_semi")
+    elsewhere = places.join(outside.select("order_id"), "order_id").select("_item").distinct()
+    return lines.join(elsewhere, F.col("item_id").eqNullSafe(F.col("_item")), "left_anti")
+
+
+def item_diversity(order_items: DataFrame, orders: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS,
+                   window_orders: DataFrame | None = None) -> DataFrame:
     """Distinct categories and products and mean quantity per line, per customer
-    with at least one valid line on a window order."""
-    lines = window_lines(order_items, orders, w.obs_start, w.obs_end)
-    return lines.groupBy("customer_id").agg(
+    with at least one valid line on a window order.
+
+    ``window_orders`` are the window's part of ``orders``, for callers that can read it alone.
+    """
+    if window_orders is None:
+        window_orders = observation_orders(orders, w)
+    return window_lines(order_items, orders, window_orders, w).groupBy("customer_id").agg(
         F.count_distinct(norm_text("category")).alias("unique_categories"),
         F.count_distinct(norm_text("product_name")).alias("unique_products"),
         F.avg("quantity").alias("avg_items_per_order"),
     ).select("customer_id", "unique_categories", "unique_products", "avg_items_per_order")
 
 
-def customer_features(orders: DataFrame, order_items: DataFrame,
-                      w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
+def customer_features(orders: DataFrame, order_items: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS,
+                      window_orders: DataFrame | None = None) -> DataFrame:
     """The 14 churn features per customer with a valid window order.
 
     ``orders`` must be valid orders (see ``cleaning.valid_orders``);
-    ``order_items`` the raw lines.  Line features default to 0 for customers
-    whose window orders have no lines.
+    ``order_items`` the raw lines; ``window_orders`` as in ``item_diversity``.
+    Line features default to 0 for customers whose window orders have no lines.
     """
-    order_part = _order_aggregates(observation_orders(orders, w), w)
-    item_part = item_diversity(order_items, orders, w)
+    if window_orders is None:
+        window_orders = observation_orders(orders, w)
+    order_part = _order_aggregates(window_orders, w)
+    item_part = item_diversity(order_items, orders, w, window_orders)
     joined = order_part.join(item_part, "customer_id", "left")
     return joined.select(
         "customer_id",

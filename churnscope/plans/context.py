@@ -54,18 +54,14 @@ class ShopData:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.customer_features(self.orders, self.raw.order_items, self.windows)
+        """Features from the same dated orders as the labels, so a job that needs
+        both de-duplicates them once (Spark reuses the exchange)."""
+        return features.customer_features(
+            self.orders, self.raw.order_items, self.windows,
+            features.observation_orders(self.label_orders, self.windows))
 
     @cached_property
     def labels(self) -> DataFrame:
-        """Labels from the same valid orders as the features, so a job that
-        needs both de-duplicates the orders once (Spark reuses the exchange)."""
-        return labels.churn_labels(self.customers, self.orders, self.windows)
-
-    @cached_property
-    def labels_alone(self) -> DataFrame:
-        """Labels for jobs that need no features: only the label date range
-        of orders is de-duplicated."""
         return labels.churn_labels(self.customers, self.label_orders, self.windows)
 
     @cached_property

@@ -48,7 +48,7 @@ def order_regularity(spark: SparkSession, source_dir: str) -> DataFrame:
 def item_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct categories and products and mean line quantity per customer."""
     data = ShopData(spark, source_dir)
-    return feat.item_diversity(data.raw.order_items, data.orders, data.windows)
+    return feat.item_diversity(data.raw.order_items, data.orders, data.windows, data.obs_orders)
 
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn labels, stored as the ``customer_labels`` snapshot and read back."""
     store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
-    version = store.write(ShopData(spark, source_dir).labels_alone, "customer_labels")
+    version = store.write(ShopData(spark, source_dir).labels, "customer_labels")
     return store.read("customer_labels", version)
 
 

@@ -54,6 +54,19 @@ def test_features(shop):
     assert [got[i]["avg_days_between_orders"] for i in (1, 2, 3, 6)] == [90, 0, 0, 0]
 
 
+def test_item_ids_inside_and_outside_the_window(spark, shop):
+    _, orders, items = shop
+    # Made-up lines: 11 is also on a later order, 12 on an unknown one, 13 on two window orders,
+    # 14 repeats exactly, and the missing id is on a window order and an earlier one.
+    more = spark.createDataFrame(
+        [(i, o, "Pen", "Office", 1, 1.0) for i, o in [(11, 101), (11, 104), (12, 101), (12, 999), (13, 101),
+                                                      (13, 102), (14, 103), (14, 103), (None, 101), (None, 401)]],
+        items.schema)
+    found = features.window_lines(more, orders, features.observation_orders(orders))
+    assert sorted((r["item_id"], r["order_id"], r["customer_id"]) for r in found.collect()) == [
+        (12, 101, 1), (14, 103, 1)]
+
+
 def test_labels(shop):
     customers, orders, _ = shop
     got = {r["customer_id"]: r for r in labels.churn_labels(customers, orders).collect()}

@@ -11,14 +11,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_window_filter_reaches_parquet_scan(spark, small_dir):
+@pytest.mark.parametrize("job,end", [(dataset.observation_orders, "2024-06-30"),
+                                     (dataset.item_diversity, "2024-06-30"),
+                                     (dataset.customer_features, "2024-08-31")])
+def test_window_filter_reaches_parquet_scan(spark, small_dir, job, end):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
-        plan = _plan(dataset.observation_orders(spark, small_dir))
+        plan = _plan(job(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan
-    assert "LessThanOrEqual(order_date,2024-06-30)" in plan
+    assert f"LessThanOrEqual(order_date,{end})" in plan
 
 
 @pytest.mark.parametrize("job", [dataset.customer_features, dataset.churn_labels,
