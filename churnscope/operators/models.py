@@ -151,19 +151,19 @@ def test_predictions(bundle: ModelBundle, prepared: DataFrame) -> DataFrame:
 
 
 def score_customers(bundle: ModelBundle, features: DataFrame) -> DataFrame:
-    """Probability and tier (from the unrounded probability) for every feature
-    row; features are filled (NULL or bad values as 0) before scoring."""
-    filled = clean_features(features).select(KEY_COLUMN, *FEATURE_COLUMNS)
-    scored = predict(bundle, filled).select(KEY_COLUMN, "probability")
-    return scored.withColumn("tier", risk_tier("probability"))
+    """Every feature row with its probability and tier (from the unrounded probability).
+
+    Features are filled (NULL or bad values as 0) for scoring only and returned as they came.
+    """
+    rows = features.select(KEY_COLUMN, F.struct(*FEATURE_COLUMNS).alias("_given"), *FEATURE_COLUMNS)
+    return predict(bundle, clean_features(rows)).select(
+        KEY_COLUMN, "_given.*", "probability").withColumn("tier", risk_tier("probability"))
 
 
 def score_customer(bundle: ModelBundle, features: DataFrame, customer_id: int) -> DataFrame:
     """One customer's probability rounded to 4 places, tier from the exact
     value, and the unfilled features; raises when the customer is unknown."""
-    row = lookup_customer(features, customer_id)
-    scored = score_customers(bundle, row)
-    return scored.join(row, KEY_COLUMN).select(
+    return score_customers(bundle, lookup_customer(features, customer_id)).select(
         KEY_COLUMN, F.round("probability", 4).alias("probability"), "tier", *FEATURE_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from churnscope.config import FEATURE_COLUMNS, KEY_COLUMN, LABEL_COLUMN
 from churnscope.operators import metrics, models, prepare
 from churnscope.operators.models import ModelBundle, ModelMetadata, ModelSettings
 from churnscope.plans.context import ShopData
+from churnscope.plans.portfolio import describe_customer, store_report
 from churnscope.session import checkpoint_dir, source_workspace
 from churnscope.sources.raw import table_path
 from churnscope.sources.tables import TableStore, new_version_id, path_exists
@@ -202,16 +203,18 @@ def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return saved.join(again, KEY_COLUMN)
 
 
-def score_all_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every customer with features scored by the saved winning model, highest
-    risk first; the scored table is stored as ``scored_customers``."""
+def _stored_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with features, scored by the saved winning model and
+    stored as ``scored_customers``."""
     jobs = ModelJobs(spark, source_dir)
-    features = jobs.data.features
-    scored = models.score_customers(jobs.winner(), features).join(
-        features.select(KEY_COLUMN, "recency_days", "frequency", "monetary"), KEY_COLUMN)
     store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
-    version = store.write(scored, "scored_customers")
-    return store.read("scored_customers", version).orderBy(
+    version = store.write(models.score_customers(jobs.winner(), jobs.data.features), "scored_customers")
+    return store.read("scored_customers", version)
+
+
+def score_all_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored scores of all customers, highest risk first."""
+    return _stored_scores(spark, source_dir).orderBy(
         F.col("probability").desc(), KEY_COLUMN).select(
         KEY_COLUMN, "probability", "tier", "recency_days", "frequency", "monetary")
 
@@ -221,7 +224,23 @@ def score_requested_customers(spark: SparkSession, source_dir: str) -> DataFrame
     skipped.  Probability rounded to 4 places, tier from the exact value."""
     jobs = ModelJobs(spark, source_dir)
     features = prepare.lookup_customers(jobs.data.features, jobs.data.requested_ids)
-    scored = models.score_customers(jobs.winner(), features)
-    rounded = scored.join(features, KEY_COLUMN).select(
+    rounded = models.score_customers(jobs.winner(), features).select(
         KEY_COLUMN, F.round("probability", 4).alias("probability"), "tier", *FEATURE_COLUMNS)
     return rounded.orderBy(F.col("probability").desc(), KEY_COLUMN)
+
+
+def model_portfolio_report(spark: SparkSession, source_dir: str, lo: float = 0.2, hi: float = 1.0,
+                           pattern: str = "") -> DataFrame:
+    """The portfolio report on the saved model's probabilities: KPIs are returned;
+    histogram, ranking and CSV export are stored."""
+    scored = _stored_scores(spark, source_dir).withColumnRenamed("probability", "p")
+    return store_report(spark, source_dir, scored, "model_", lo, hi, pattern)
+
+
+def customer_view(spark: SparkSession, source_dir: str, customer_id: int = 1000042) -> DataFrame:
+    """What an account manager needs to know of one customer: probability, tier, the
+    playbook entry of that tier, and spend, orders and recency against the averages."""
+    jobs = ModelJobs(spark, source_dir)
+    features = jobs.data.features
+    scored = models.score_customer(jobs.winner(), features, customer_id)
+    return describe_customer(scored, features, jobs.data.raw.retention_playbook)

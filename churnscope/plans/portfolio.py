@@ -1,8 +1,8 @@
 """Portfolio and risk-report jobs over the stand-in recency score.
 
 The stand-in score p = recency / (recency + 60 * frequency) ranks customers
-reproducibly without a fitted model; the same reports run on model scores
-through ``plans.models``.
+reproducibly without a fitted model; ``plans.models.model_portfolio_report`` runs
+the same report on model scores.
 """
 
 from __future__ import annotations
@@ -127,21 +127,40 @@ def risk_report_export(spark: SparkSession, source_dir: str, lo: float = 0.4,
     return export_risk_report(scored, path)
 
 
-def portfolio_report(spark: SparkSession, source_dir: str, lo: float = 0.2, hi: float = 1.0,
-                     pattern: str = "") -> DataFrame:
-    """Filter once, then KPIs (returned), histogram and ranking (stored as
-    tables) and the CSV export, all from the same persisted filtered rows."""
-    data = ShopData(spark, source_dir)
-    kept = pf.search_customer_id(pf.filter_by_risk(scored_features(data), lo, hi), pattern)
+def store_report(spark: SparkSession, source_dir: str, scored: DataFrame, prefix: str = "",
+                 lo: float = 0.0, hi: float = 1.0, pattern: str = "", run: str | None = None) -> DataFrame:
+    """Filter scored feature rows once, then KPIs (returned), histogram and ranking
+    (stored as tables) and the CSV export, all from the same persisted rows.
+
+    ``prefix`` keeps the outputs of different scores apart; ``run`` names this one's version.
+    """
+    kept = pf.search_customer_id(pf.filter_by_risk(scored, lo, hi), pattern)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store = TableStore(spark, source_workspace(spark, source_dir, "tables"))
-        run = new_version_id()
-        store.write(pf.risk_histogram(kept), "risk_histogram", run)
-        store.write(pf.risk_ranking(kept), "risk_ranking", run)
+        run = run or new_version_id()
+        store.write(pf.risk_histogram(kept), f"{prefix}risk_histogram", run)
+        store.write(pf.risk_ranking(kept), f"{prefix}risk_ranking", run)
         export_risk_report(kept, source_workspace(spark, source_dir, "exports",
-                                                  f"portfolio_report-{run}"))
-        kpis = spark.createDataFrame(pf.risk_kpis(kept).collect(), pf.risk_kpis(kept).schema)
+                                                  f"{prefix}portfolio_report-{run}"))
+        kpis = pf.risk_kpis(kept)
+        return spark.createDataFrame(kpis.collect(), kpis.schema)
     finally:
         kept.unpersist()
-    return kpis
+
+
+def portfolio_report(spark: SparkSession, source_dir: str, lo: float = 0.2, hi: float = 1.0,
+                     pattern: str = "") -> DataFrame:
+    """The portfolio report on the stand-in score."""
+    scored = scored_features(ShopData(spark, source_dir))
+    return store_report(spark, source_dir, scored, "", lo, hi, pattern)
+
+
+def describe_customer(scored: DataFrame, features: DataFrame, playbook: DataFrame) -> DataFrame:
+    """Scored customers with their playbook entry and, as ``comparison``, their values against
+    the averages of all ``features``.  Without an entry for the tier its columns are NULL."""
+    actions = pf.retention_actions(scored, playbook).drop("tier")
+    compared = pf.compare_to_portfolio(features).join(scored, "customer_id", "left_semi")
+    compared = compared.groupBy("customer_id").agg(F.array_sort(F.collect_list(
+        F.struct("metric", "value", "average", "pct_diff"))).alias("comparison"))
+    return scored.join(actions, "customer_id", "left").join(compared, "customer_id")

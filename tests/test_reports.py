@@ -63,3 +63,35 @@ def test_key_indicator_positions(spark):
     got = [(r["indicator"], r["position"]) for r in
            pf.key_indicators(feats).orderBy("position").collect()]
     assert got == [("avg_days_between_orders", 1), ("cancel_rate", 2), ("trend_ratio", 3)]
+
+
+def test_report_outputs_hold_the_same_customers(spark, small_dir):
+    from churnscope.plans.context import ShopData
+    from churnscope.session import source_workspace
+    from churnscope.sources.tables import TableStore
+
+    scored = portfolio.scored_features(ShopData(spark, small_dir))
+    wanted = {r[0] for r in scored.where("p BETWEEN 0.3 AND 0.9 AND customer_id LIKE '%7%'")
+              .select("customer_id").collect()}
+    kpis = portfolio.store_report(spark, small_dir, scored, "test_", 0.3, 0.9, "7", run="one").first()
+    store = TableStore(spark, source_workspace(spark, small_dir, "tables"))
+    ranked = store.read("test_risk_ranking", "one").collect()
+    path = source_workspace(spark, small_dir, "exports", "test_portfolio_report-one")
+    exported = spark.read.option("header", True).csv(path).collect()
+    assert wanted and kpis["customers"] == len(wanted) == len(ranked) == len(exported)
+    assert {r["customer_id"] for r in ranked} == {int(r["customer_id"]) for r in exported} == wanted
+    assert sum(r["n"] for r in store.read("test_risk_histogram", "one").collect()) == len(wanted)
+
+
+def test_customer_description(spark, small_dir):
+    from churnscope.plans.context import ShopData
+
+    data = ShopData(spark, small_dir)
+    scored = portfolio.scored_features(data)
+    some_id = scored.first()["customer_id"]
+    one = scored.where(f"customer_id = {some_id}")
+    rows = portfolio.describe_customer(one, data.features, data.raw.retention_playbook).collect()
+    assert [r["customer_id"] for r in rows] == [some_id]
+    action = portfolio.retention_actions(spark, small_dir).where(f"customer_id = {some_id}").first()
+    assert [c["metric"] for c in rows[0]["comparison"]] == ["frequency", "monetary", "recency_days"]
+    assert rows[0]["action"] == action["action"] and rows[0]["tier"] == action["tier"]
