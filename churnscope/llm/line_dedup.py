@@ -20,12 +20,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.storage import stored
-from churnscope.llm.words import line_word_hashes
+from churnscope.llm.words import line_word_hashes, mix
 
 #: Word hashes fall into so many classes, whose counts give the rarity order.
 CLASSES = 1 << 16
@@ -33,8 +32,8 @@ CLASSES = 1 << 16
 NEIGHBOURS = 256
 #: Rows that a task compares at once; groups at the edge of such a block meet their rest later.
 BLOCK = 100_000
-#: Lines per Arrow batch that a task returns.
-BATCH = 20_000
+#: Words whose lines a task indexes at once, up to the end of a text.
+WORDS = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 _INDEX = "doc_id long, line_no int, n int, key long, key2 long, bits long, rare array<long>"
@@ -67,48 +66,51 @@ def _class_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _index(ranks: np.ndarray, percent: int, least_words: int) -> Callable[[Batches], Batches]:
-    """Per line: size, keys of its word set, a bit map of it, and its rarest words in order."""
+def _index(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
+    """Per line with words: size, keys of its word set, a bit map of it, and its rarest words in order."""
     fields = ["doc_id", "line_no", "n", "key", "key2", "bits", "rare"]
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
     classes, low, high = np.uint64(CLASSES - 1), np.uint64(16), np.uint64(48)
 
-    def rows(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, line_of = line_word_hashes(text)
-                # rarity first, then the rest of the hash: no two hashes share a code
-                coded = (ranks[words & classes].astype(np.uint64) << high) | (words >> low)
-                starts = np.flatnonzero(np.diff(line_of, prepend=-1))
-                ends = np.append(starts[1:], len(words))
-                long = ends - starts >= least_words
-                for start, end in zip(starts[long].tolist(), ends[long].tolist()):
-                    codes = np.sort(coded[start:end])
-                    if (codes[1:] == codes[:-1]).any():
-                        codes = codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
-                    n = len(codes)
-                    if n < least_words:
-                        continue
-                    # each word flips one bit, so two maps differ in no more bits than sets in words
-                    bits = np.bitwise_xor.reduce(np.uint64(1) << (codes & np.uint64(63)))
-                    key = xxhash.xxh3_128_digest(codes.tobytes())
-                    yield (doc_id, int(line_of[start]), n, int.from_bytes(key[:8], "big", signed=True),
-                           int.from_bytes(key[8:], "big", signed=True), int(bits.astype(np.int64)),
-                           codes[:n - -(-n * percent // 100) + 1].view(np.int64))
-
-    def batch_of(lines: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values, kind) for values, kind in zip(zip(*lines), types)], fields)
+    def lines_of(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, words, numbers = zip(*parts)
+        words, text = np.concatenate(words), np.repeat(np.arange(len(parts)), [len(x) for x in words])
+        numbers = np.concatenate(numbers)
+        line = np.cumsum((np.diff(text, prepend=-1) != 0) | (np.diff(numbers, prepend=-1) != 0)) - 1
+        # rarity first, then the rest of the hash: no two hashes share a code
+        codes = (ranks[words & classes].astype(np.uint64) << high) | (words >> low)
+        codes = codes[np.lexsort((codes, line))]
+        new = np.diff(line, prepend=-1) != 0
+        first = np.flatnonzero(new)
+        text, numbers = text[first], numbers[first]
+        new[1:] |= codes[1:] != codes[:-1]
+        codes, line = codes[new], line[new]
+        starts = np.flatnonzero(np.diff(line, prepend=-1))
+        n = np.diff(starts, append=len(codes))
+        # each word flips one bit, so two maps differ in no more bits than sets in words
+        bits = np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), starts)
+        key, key2 = (np.add.reduceat(mix(mix(codes + np.uint64(k))), starts) for k in (1, 1 << 63))
+        # too small a set is similar to no other set, not even to one with a single word more
+        rare = np.where(n * (100 - percent) >= percent, n + (-n * percent // 100) + 1, 0)
+        kept = np.arange(len(codes)) - np.repeat(starts, n) < np.repeat(rare, n)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.array(ids, np.int64)[text]), pa.array(numbers.astype(np.int32)),
+            pa.array(n.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (key, key2, bits)),
+            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)),
+                                     pa.array(codes[kept].view(np.int64)))], fields)
 
     def run(batches: Batches) -> Batches:
-        lines = []
-        for row in rows(batches):
-            lines.append(row)
-            if len(lines) == BATCH:
-                yield batch_of(lines)
-                lines = []
-        if lines:
-            yield batch_of(lines)
+        parts, size = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words, numbers = line_word_hashes(text)
+                if len(words):
+                    parts.append((doc_id, words, numbers))
+                    size += len(words)
+                if size >= WORDS:
+                    yield lines_of(parts)
+                    parts, size = [], 0
+        if parts:
+            yield lines_of(parts)
 
     return run
 
@@ -241,25 +243,26 @@ def _similar(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
         F.col("b.line_no").alias("match_line_no")), percent))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines that have an earlier match, by ``doc_id`` and line number.
 
     Columns ``doc_id``, ``line_no`` (from 0), ``match_doc_id``, ``match_line_no`` and ``similarity``.
     Two lines match when their sets of lower-case words have a Jaccard similarity of ``percent``
-    or more; lines of fewer than ``least_words`` distinct words, such as headings, never do.
+    or more, however short they are.  Lines without words never match.
 
     Texts that are null have no lines, and rows without ``doc_id`` are left out.  Repeated rows count
     as one document.  Other columns of ``docs`` are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    index = stored(docs.mapInArrow(_index(_class_ranks(docs), percent, least_words), _INDEX), "line-index")
-    first = index.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    lines = stored(index.join(first, ["key", "key2"]), "lines")
-    is_first = F.struct("doc_id", "line_no") == F.col("first")
-    copies = lines.where(~is_first).select(
+    index = stored(docs.mapInArrow(_index(_class_ranks(docs), percent), _INDEX), "line-index")
+    first = stored(index.groupBy("key", "key2").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("lines")), "first-lines")
+    copies = (index.select("doc_id", "line_no", "key", "key2").join(first.where("lines > 1"), ["key", "key2"])
+              .where(F.struct("doc_id", "line_no") != F.col("first")).select(
         "doc_id", F.col("line_no").cast("long"), F.col("first.doc_id").alias("match_doc_id"),
-        F.col("first.line_no").cast("long").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct()
-    return copies.unionByName(_similar(docs, lines.where(is_first), percent)).withColumns(
+        F.col("first.line_no").cast("long").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct())
+    lines = index.where(F.size("rare") > 0).join(first.select("first.*"), ["doc_id", "line_no"], "left_semi")
+    return copies.unionByName(_similar(docs, lines, percent)).withColumns(
         {name: F.col(name).cast("int") for name in ("line_no", "match_line_no")})
 
 

@@ -11,10 +11,10 @@ from churnscope.llm.line_dedup import drop_lines, repeated_lines
 SCHEMA = "doc_id long, text string, n_chars long"
 
 
-def brute_force(rows, percent=80, least=5):
+def brute_force(rows, percent=80):
     lines = {(i, k): frozenset(line.lower().split()) for i, t, _ in rows if t is not None
              for k, line in enumerate(t.split("\n"))}
-    lines = {at: s for at, s in lines.items() if len(s) >= least}
+    lines = {at: s for at, s in lines.items() if s}
     return {a for a in lines if any(b < a and 100 * len(lines[a] & lines[b])
                                     >= percent * len(lines[a] | lines[b]) for b in lines)}
 
@@ -47,6 +47,15 @@ def test_equals_brute_force(spark):
     assert all((r.match_doc_id, r.match_line_no) < (r.doc_id, r.line_no) for r in found)
 
 
+def test_short_lines_match(spark):
+    rows = [(1, "All rights reserved.\n\nla la la la la la\nmenu", 0), (2, "x\nall rights Reserved.\n\nLa la", 0),
+            (3, "今日は良い天気です。\nall rights\none two three four", 0),
+            (4, "今日は良い天気です。\none two three four five\nmenu\n ", 0)]
+    found = repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.line_no, r.match_doc_id, r.match_line_no, r.similarity) for r in found) == [
+        (2, 1, 1, 0, 1.0), (2, 3, 1, 2, 1.0), (4, 0, 3, 0, 1.0), (4, 1, 3, 2, 0.8), (4, 2, 1, 3, 1.0)]
+
+
 def test_empty_table_and_null_ids(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c d e", 9), (1, "a b c d e", 9)]
