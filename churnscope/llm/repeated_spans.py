@@ -5,6 +5,9 @@ the two places of every repeated string meet in one of them: of each window of t
 text the piece with the smallest hash is an anchor, and equal strings have equal
 anchors.  The surroundings of each repeated anchor, alike ones once, go to its shard.  There a
 suffix array and the common prefixes of neighbouring suffixes show which strings repeat.
+
+An anchor with very many different surroundings would outgrow a shard.  There each string around
+the anchor is hashed and Spark counts the hashes, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from churnscope.llm.suffix_array import common_prefixes, suffix_array
 from churnscope.llm.words import mix
 
 PIECE = 128
-#: Bytes per suffix array, and different surroundings of one anchor that share a shard.
+#: Bytes per suffix array, and different surroundings of one anchor that share a shard at most.
 _SHARD, _ALIKE = 1 << 20, 2000
+#: Strings that a task returns at once.
+_STRINGS = 100_000
 _ODD = 0x9E3779B97F4A7C15
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 _POWERS: dict[int, np.ndarray] = {}
@@ -92,24 +97,46 @@ def _surroundings(size: int):
             rows = []
             for text, wanted in zip(batch["text"], batch["wanted"]):
                 text = (text or "").encode("utf-8", "replace")
-                for anchor, around, place, copies, many in (one.values() for one in wanted):
+                for anchor, around, place, copies in (one.values() for one in wanted):
                     start = max(0, place - size + PIECE)
-                    near = text[start:place + size]
-                    row = (anchor, around, copies, place - start, near)
-                    if not many:
-                        rows.append((anchor, *row))
-                        continue
-                    # A repeated string reaches half of the way on one side at least.
-                    half = (size - PIECE) // 2
-                    for side, part in ((1, text[place - half:place] if place >= half else b""),
-                                       (2, text[place + PIECE:place + PIECE + half])):
-                        if len(part) == half:
-                            rows.append((anchor ^ (xxhash.xxh3_64_intdigest(part, side) >> 1), *row))
+                    rows.append((anchor, around, copies, place - start, text[start:place + size]))
             if rows:
-                yield pd.DataFrame(rows, columns=["shard", "anchor", "around", "copies", "before", "near"])
+                yield pd.DataFrame(rows, columns=["anchor", "around", "copies", "before", "near"])
+    return run
+
+
+def _strings(size: int):
+    """Hash and start, counted from the anchor, of each string of ``size`` bytes that holds the anchor."""
+    columns = ["anchor", "around", "copies", "start", "string"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for batch in batches:
+            for text, wanted in zip(batch["text"], batch["wanted"]):
+                text = (text or "").encode("utf-8", "replace")
+                for anchor, around, place, copies in (one.values() for one in wanted):
+                    rows += [(anchor, around, copies, k - place,
+                              xxhash.xxh3_64_intdigest(text[k:k + size]) - 2**63)
+                             for k in range(max(0, place - size + PIECE), min(place, len(text) - size) + 1)]
+                    if len(rows) >= _STRINGS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
     return run
 
 
+def _counted(near: DataFrame, size: int) -> DataFrame:
+    """Ranges around anchors with any number of surroundings."""
+    key = ["anchor", "start", "string"]
+    strings = stored(near.mapInPandas(
+        _strings(size), "anchor long, around long, copies long, start int, string long"), "strings")
+    again = stored(strings.groupBy(*key).agg(F.sum("copies").alias("all")).where("all > 1").select(*key),
+                   "repeated-strings")
+    return strings.join(again, key).groupBy("anchor", "around").agg(
+        F.min("start").alias("low"), (F.max("start") + size).alias("high"))
+
+
 def repeated_ranges(near: list[bytes], group: np.ndarray, before: np.ndarray, copies: np.ndarray,
                     size: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text the first and last start of a string of ``size`` bytes that repeats, or -1.
@@ -154,7 +181,7 @@ def _compared(size: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
-        for group in groups(batches, "shard"):
+        for group in groups(batches, "anchor"):
             group = group.drop_duplicates(["anchor", "around"]).reset_index(drop=True)
             parts.append(group)
             held += int(group["near"].str.len().sum())
@@ -198,15 +225,22 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
         _anchored(size), "anchor long, doc_id long, around long, place int"), "anchors")
     alike = found.groupBy("anchor", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("at"))
-    repeated = alike.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")
-                                           ).where("all > 1")
-    wanted = alike.join(repeated, "anchor").select("at.doc_id", F.struct(
-        "anchor", "around", "at.place", "copies", (F.col("kinds") > _ALIKE).alias("many")).alias("one"))
-    near = (texts.join(wanted.groupBy("doc_id").agg(F.collect_list("one").alias("wanted")), "doc_id")
-            .select("text", "wanted").mapInPandas(_surroundings(size), "shard long, anchor long, "
-                                                  "around long, copies long, before int, near binary"))
-    ranges = stored(near.repartition("shard").sortWithinPartitions("shard").mapInPandas(
+    repeated = stored(alike.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")
+                                                  ).where("all > 1"), "repeated-anchors")
+
+    def near(anchors: DataFrame) -> DataFrame:
+        wanted = alike.join(anchors, "anchor").select("at.doc_id", F.struct(
+            "anchor", "around", "at.place", "copies").alias("one"))
+        return texts.join(wanted.groupBy("doc_id").agg(F.collect_list("one").alias("wanted")), "doc_id"
+                          ).select("text", "wanted")
+
+    few, many = repeated.where(F.col("kinds") <= _ALIKE), repeated.where(F.col("kinds") > _ALIKE)
+    ranges = stored(near(few).mapInPandas(
+        _surroundings(size), "anchor long, around long, copies long, before int, near binary")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         _compared(size), "anchor long, around long, low int, high int"), "ranges")
+    if not many.isEmpty():
+        ranges = ranges.unionByName(_counted(near(many), size))
     ranges = ranges.groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return found.join(ranges, ["anchor", "around"]).select(
         "doc_id", (F.col("place") + F.col("low")).alias("low"), (F.col("place") + F.col("high")).alias("high"))

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from churnscope.llm import repeated_spans as spans
@@ -65,6 +66,29 @@ def test_equals_brute_force(spark, monkeypatch, alike):
     assert sorted(map(tuple, result)) == brute_force(rows, 400)
 
 
+def test_passage_of_many_documents_does_not_meet_in_one_task(spark, monkeypatch):
+    compared = spans._compared
+
+    def bounded(size):
+        inner = compared(size)
+
+        def run(batches):
+            batches = list(batches)
+            if batches:
+                assert pd.concat(batches).groupby("anchor").size().max() <= 5
+            yield from inner(iter(batches))
+        return run
+
+    monkeypatch.setattr(spans, "_ALIKE", 5)
+    monkeypatch.setattr(spans, "_compared", bounded)
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = fresh(450)
+    rows = [(i, fresh(300) + passage + fresh(300)) for i in range(40)]
+    result = spans.remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, result)) == brute_force(rows, 400)
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert spans.remove_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "".join(chr(97 + k * k % 23) for k in range(500))
