@@ -11,6 +11,7 @@ item's question and its answer word for word in large part.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,16 +49,38 @@ def _runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[k:k + width]) for k in range(len(words) - width + 1)} if words else set()
 
 
+def _text(words: list[bytes]) -> str:
+    return b" ".join(words).decode("utf-8", "replace")
+
+
 def overlap(part: list[bytes], passage: list[bytes]) -> float:
-    """Share of the three-word runs of ``part`` that occur in ``passage``."""
+    """Share of the three-word runs of ``part`` that occur in ``passage``.
+
+    A part of one run is looked for as text, whatever punctuation it has or touches at its ends.
+    """
     runs = _runs(part)
     if not runs:
         return 1.0
-    width = len(next(iter(runs)))
-    there = {tuple(passage[k:k + width]) for k in range(len(passage) - width + 1)}
+    if len(part) <= 3:
+        text = _text(part)
+        core = re.sub(r"^[\W_]+|[\W_]+$", "", text)
+        if not core:
+            return float(text in _text(passage))
+        return float(re.search(rf"(?<![^\W_]){re.escape(core)}(?![^\W_])", _text(passage)) is not None)
+    there = {tuple(passage[k:k + 3]) for k in range(len(passage) - 2)}
     return len(runs & there) / len(runs)
 
 
+def overlaps(question: list[bytes], answer: list[bytes], passage: list[bytes]) -> tuple[float, float]:
+    """Overlap of the question and of the answer; both are whole where the item stands word for word.
+
+    Then it does not matter whether the text before or after runs into it.
+    """
+    if _text(question + answer) in _text(passage):
+        return 1.0, 1.0
+    return overlap(question, passage), overlap(answer, passage)
+
+
 class ItemIndex:
     """Inverted index of items: impacts by word and item, and their maxima by block."""
 
@@ -146,7 +169,7 @@ def _searched(shared, threshold: float, least_overlap: float):
                                                      keys // max(1, len(index.terms)), threshold):
                 number, k = places[passage]
                 text = docs[number][1][k * step:(k + 2) * step]
-                parts = [overlap(part, text) for part in index.parts[item]]
+                parts = overlaps(*index.parts[item], text)
                 if min(parts) >= least_overlap:
                     new = (score, *parts, k * step)
                     if new > found.get((number, item), (0,)):

@@ -65,6 +65,17 @@ def test_finds_items_and_nothing_else(spark):
         assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 3), (17, 17), (25, 25)]
 
 
+def test_finds_short_answers_that_touch_other_text(spark):
+    items = [(i, fresh(20) + f".\nzq{i} zr{i}.") for i in range(6)]
+    question = items[4][1].split("\n")[0]
+    docs = [(0, fresh(90) + " " + items[0][1] + "$$$ " + fresh(50)), (1, fresh(90) + "(" + items[1][1] + ")"),
+            (2, items[2][1] + fresh(50)), (3, items[3][1][:-1] + "ly " + fresh(50)),
+            (4, question + " azq4 zr4s " + fresh(50)), (5, items[5][1].replace("\n", " so *") + "* " + fresh(9))]
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (5, 5)]
+
+
 # --- source mix
 
 def test_mix_meets_targets(spark):
