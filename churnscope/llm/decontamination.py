@@ -187,25 +187,26 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.6,
     Columns ``doc_id``, ``item_id``, ``score`` (BM25 share, 0 to 1), ``question_overlap``,
     ``answer_overlap`` and ``passage`` (the word at which the best passage starts).
 
+    Different texts of one ``item_id`` are all searched for, and the best match is reported.
     Items and documents that are null, empty or without id match nothing.  Repeated documents are
     reported once.  Other columns are ignored.
     """
     spark = docs.sparkSession
     items = (items.where("item_id IS NOT NULL AND text IS NOT NULL")
-             .groupBy(F.col("item_id").cast("long").alias("item_id")).agg(F.min("text").alias("text"))
+             .select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
              .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     split = F.array_remove(F.split(F.translate(
         "text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+"), "")
-    words = items.select("item_id", F.explode(F.array_distinct(split)).alias("word"))
+    words = items.select("item_id", "text", F.explode(F.array_distinct(split)).alias("word"))
     frequency = words.groupBy("word").agg(F.count("*").alias("seen"))
     total, mean = items.agg(F.count("*"), F.avg(F.size(split))).first()
     result = spark.createDataFrame([], _RESULT)
     parts = -(-total // index_items)
     for part in range(parts):
-        own = F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part  # about index_items of them
+        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part  # about index_items of them
         seen = words.where(own).select("word").distinct().join(frequency, "word").collect()
-        index = ItemIndex([tuple(r) for r in items.where(own).sort("item_id").collect()], total, mean,
+        index = ItemIndex([tuple(r) for r in items.where(own).sort("item_id", "text").collect()], total, mean,
                           {r.word.encode("utf-8", "replace"): r.seen for r in seen})
         result = result.unionByName(texts.mapInPandas(
             _searched(spark.sparkContext.broadcast(index), threshold, least_overlap), _RESULT))

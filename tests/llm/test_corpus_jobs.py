@@ -76,6 +76,14 @@ def test_finds_short_answers_that_touch_other_text(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (5, 5)]
 
 
+def test_finds_every_text_of_an_item_id(spark):
+    items = [(7, fresh(20) + ".\n" + fresh(9)) for _ in range(3)] + [(8, fresh(30))]
+    docs = [(i, fresh(60) + " " + text + " " + fresh(60)) for i, (_, text) in enumerate(items)]
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7), (2, 7), (3, 8)]
+
+
 # --- source mix
 
 def test_mix_meets_targets(spark):
