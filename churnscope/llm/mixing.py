@@ -58,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
         most * F.col("source_size"), level * F.col("weight")).alias("target"))
 
 
-def _settle(units: Column) -> Column:
+def _settle(units: Column, seed: str) -> Column:
     """Fold an array of (position, part) into the positions that won a copy and the open rest."""
     kind = "struct<position:long,part:double>"
     start = F.struct(F.array().cast("array<long>").alias("won"),
@@ -67,7 +67,7 @@ def _settle(units: Column) -> Column:
     def meet(state: Column, unit: Column) -> Column:
         rest = state["rest"]
         total = rest["part"] + unit["part"]
-        chance = F.pmod(F.xxhash64(F.lit("mix"), rest["position"], unit["position"]),
+        chance = F.pmod(F.xxhash64(F.lit(seed), rest["position"], unit["position"]),
                         F.lit(2**40)) / float(2**40)
         keeps = F.when(total < 1, chance * total < rest["part"]).otherwise(
             chance * (2 - total) >= 1 - unit["part"])
@@ -83,7 +83,7 @@ def _settle(units: Column) -> Column:
     return F.aggregate(units, start, meet)
 
 
-def _winners(units: DataFrame, block: int) -> DataFrame:
+def _winners(units: DataFrame, block: int, seed: str) -> DataFrame:
     """``source_no`` and ``position`` of the documents whose fraction became one copy."""
     largest = units.agg(F.max("position")).first()[0] or 0
     won, width = None, 1
@@ -91,23 +91,23 @@ def _winners(units: DataFrame, block: int) -> DataFrame:
         width *= block
         folded = stored(units.groupBy("source_no", F.floor(F.col("position") / width).alias("block"))
                         .agg(F.array_sort(F.collect_list(F.struct("position", "part"))).alias("units"))
-                        .select("source_no", _settle(F.col("units")).alias("state")), "settled")
+                        .select("source_no", _settle(F.col("units"), seed).alias("state")), "settled")
         now = folded.select("source_no", F.explode("state.won").alias("position"))
         won = now if won is None else won.unionByName(now)
         units = folded.select("source_no", "state.rest.*")
         if width > largest:
             break
-    last = F.pmod(F.xxhash64(F.lit("rest"), "position"), F.lit(2**40)) / float(2**40)
+    last = F.pmod(F.xxhash64(F.lit("rest"), F.lit(seed), "position"), F.lit(2**40)) / float(2**40)
     return won.unionByName(units.where(last < F.col("part")).select("source_no", "position"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                most: int = 2, block: int = BLOCK) -> DataFrame:
+                most: int = 2, block: int = BLOCK, seed: str = "mix") -> DataFrame:
     """Words that a mix takes from each document.
 
     Per row of ``docs``: ``doc_id``, ``size`` in words, ``source_size``, its source's ``target``,
     ``taken`` (copies times size) and ``copies``.  See ``source_targets`` for the parameters.  The
-    result depends only on the rows, so reruns agree.
+    result depends only on the rows and ``seed``, so reruns agree.
 
     A null text has size 0, and a document of size 0 is never taken.  A null source is a
     source of its own.  Repeated rows count each; other columns of ``docs`` are ignored.
@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     placed = stored(running_totals(known, ["source_no"], [F.col("size"), F.col("doc_id")],
                                    {"position": F.lit(1)}, few_groups=False), "placed")
     open_ = placed.where("size > 0 AND part > 0").select("source_no", "position", "part")
-    extra = _winners(open_, block).withColumn("extra", F.lit(1))
+    extra = _winners(open_, block, seed).withColumn("extra", F.lit(1))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(0)
     return (placed.join(extra, ["source_no", "position"], "left")
             .select("doc_id", "size", "source_size", "target",

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.llm import (decontamination, line_dedup, mixing, near_duplicates, scaled_sketch,
-                            repeated_spans, token_counts, toxicity, url_blocks, warc)
+from churnscope.llm import (alignment, decontamination, language_id, line_dedup, mixing, near_duplicates,
+                            repeated_spans, scaled_sketch, token_counts, toxicity, url_blocks, warc)
 from churnscope.llm.storage import read_table
 
 #: Block and allow rules for page addresses: verdict, host, path.
@@ -66,3 +66,16 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove every string of 400 bytes that occurs more than once."""
     return repeated_spans.remove_repeated_spans(read_table(spark, source_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two vocabularies in ``TOKENIZER_DIR`` cut each document, and how usual its token links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        read_table(spark, source_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document."""
+    return language_id.identify_languages(read_table(spark, source_dir, "documents"))

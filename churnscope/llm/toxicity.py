@@ -8,6 +8,7 @@ harmless in most places and a clean one must be so in all.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 
@@ -140,7 +141,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     chosen = [known.where(F.col("toxic") == y).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(*order).limit(sample) for y in (0, 1)]
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))  # two samples at most
-    return docs.select("doc_id", "text").join(picked, "doc_id").sort(*order, "toxic").select("text", "toxic")
+    return docs.select("doc_id", "text").join(picked, "doc_id").repartition(1).sortWithinPartitions(
+        *order, "toxic", "text").select("text", "toxic")
+
+
+def _trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = pd.concat([pd.DataFrame(columns=["text", "toxic"]), *batches])
+    scorer = train([word_list(t) for t in rows["text"]], rows["toxic"].tolist())
+    yield pd.DataFrame({"model": [pickle.dumps((scorer.weights, scorer.vocabulary))]})
 
 
 def _scored(shared):
@@ -161,11 +169,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
     the text enters a score.  Null, empty and blank texts score 0.  Repeated rows score alike, rows
     without ``doc_id`` are scored too, and other columns are ignored.
     """
-    rows = training_sample(docs, labels, sample).collect()  # bounded by the sample
-    scorer = train([word_list(r.text) for r in rows], [r.toxic for r in rows])
+    # One task trains on the sample; only the weights, of fixed size, pass through the driver.
+    model = training_sample(docs, labels, sample).mapInPandas(_trained, "model binary").collect()
+    shared = pickle.loads(model[0].model)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scored = texts.mapInPandas(_scored(docs.sparkSession.sparkContext.broadcast(
-        (scorer.weights, scorer.vocabulary))),
+    scored = texts.mapInPandas(_scored(docs.sparkSession.sparkContext.broadcast(shared)),
                                "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ A-Z lower-cased.  Both rules touch ASCII only, so they work on UTF-8 bytes.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -69,6 +70,12 @@ _PLACES = mix(np.arange(1001, 1001 + (1 << 16), dtype=np.uint64))
 _PART = re.compile(r"[\s\S]{1,1000000}[^\x20\x09-\x0D]*")
 
 
+def text_parts(text: str) -> Iterator[list[bytes]]:
+    """The words of a text, lower-cased in any script, about a million characters at a time."""
+    for part in _PART.finditer(text):
+        yield part[0].lower().encode("utf-8", "replace").split()
+
+
 def line_word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A hash and the line number (from 0) of each word of a text, lower-cased in any script.
 

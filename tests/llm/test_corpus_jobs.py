@@ -20,6 +20,12 @@ RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdefgh") for _ in range(RNG.randrange(2, 9))) for _ in range(900)]
 
 
+@pytest.fixture(autouse=True)
+def own_numbers():
+    """Every test draws the same numbers, whichever tests run before it."""
+    RNG.seed(4)
+
+
 def fresh(count):
     return " ".join(RNG.choice(WORDS) for _ in range(count))
 
@@ -103,15 +109,29 @@ def test_mix_meets_targets(spark):
     target |= {s: weights[s] * left / sum(weights[x] for x in open_) for s in open_}
     assert len(found) == len(rows)
     assert sorted({round(r.target, 6) for r in found}) == sorted({round(t, 6) for t in target.values()})
-    taken = Counter()
+    taken, squares = Counter(), Counter()
     for r in found:
         assert 0 <= r.taken <= 2 * r.size
         taken[round(r.target, 6), r.source_size] += r.taken
-    assert all(abs(taken[round(t, 6), sizes[s]] - t) <= 60 for s, t in target.items())
+        squares[round(r.target, 6), r.source_size] += r.size ** 2
+    for source, t in target.items():
+        key, part = (round(t, 6), sizes[source]), t / sizes[source] % 1
+        # Documents rounded one by one would spread by the root of this sum; pairing them spreads less.
+        assert abs(taken[key] - t) <= (part * (1 - part) * squares[key]) ** 0.5 + 1e-6
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sources(docs, block=16).collect()))
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_document_gets_its_rate_on_average(spark):
+    docs = spark.createDataFrame([(i, fresh(3 + i), "ab"[i % 2]) for i in range(12)], DOCS + ", source string")
+    runs = [mixing.mix_sources(docs, block=4, seed=str(k)).collect() for k in range(16)]
+    for doc_id in range(12):
+        rows = [r for run in runs for r in run if r.doc_id == doc_id]
+        rate = rows[0].target / rows[0].source_size
+        assert len(rows) == 16 and {r.copies for r in rows} <= {int(rate), int(rate) + 1}
+        assert abs(np.mean([r.copies for r in rows]) - rate) <= 4 * (rate % 1 * (1 - rate % 1) / 16) ** 0.5 + 1e-9
+
+
 # --- URL verdicts
 
 def test_verdicts(spark):
