@@ -206,7 +206,7 @@ class Aligner:
         """Make all ``stretches`` known; one whose tokens do not add up to it gets no groups."""
         if self.held > _REMEMBERED:
             self.forget()
-        new = list(stretches - self.known.keys())
+        new = list(stretches.difference(self.known))
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             linked = [(part, self.link(part))]

@@ -166,7 +166,7 @@ class Classifier:
         self.sums = np.zeros((room, len(self.languages) + 1))
 
     def _learn(self, words: set[bytes]) -> None:
-        new = list(words - self.known.keys())
+        new = list(words.difference(self.known))
         if len(self.known) + len(new) > len(self.sums):
             self.forget(max(_CACHED, len(words)))
             new = list(words)

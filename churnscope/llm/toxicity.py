@@ -58,7 +58,7 @@ class Scorer:
         self.inputs = np.zeros((2, _CACHED, weights["bias"].shape[2]), np.float32)
 
     def number(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        new = list(set().union(*texts) - self.numbers.keys())
+        new = list(set().union(*texts).difference(self.numbers))
         if len(self.numbers) + len(new) > self.inputs.shape[1]:
             self.numbers, new = {}, list(set().union(*texts))
             if len(new) > self.inputs.shape[1]:
