@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT_WINDOWS, FEATURE_COLUMNS, ChurnWindows
 from churnscope.functions.text import norm_text
-from churnscope.operators.cleaning import single_version_rows
+from churnscope.operators.cleaning import single_version_rows, valid_orders
 
 
 def _d(value) -> Column:
@@ -26,30 +26,26 @@ def observation_orders(orders: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS) ->
     return orders.where(F.col("order_date").between(_d(w.obs_start), _d(w.obs_end)))
 
 
-def _order_aggregates(obs_orders: DataFrame, w: ChurnWindows) -> DataFrame:
-    """Every order-level feature in one groupBy (one shuffle, partial aggregation)."""
-    recent = F.col("order_date") >= _d(w.recent_start)
+def order_sums(orders: DataFrame, keys: list[str], more: list[Column] = ()) -> DataFrame:
+    """What order features add up: orders, amounts, statuses and the first and last day, per key."""
     status = norm_text("status")
-    n = F.count(F.lit(1))
-    monetary = F.sum("total_amount")
-    n_recent = F.count_if(recent)
-    recent_sum = F.sum(F.when(recent, F.col("total_amount")))
-    agg = obs_orders.groupBy("customer_id").agg(
+    return orders.groupBy(*keys).agg(
         F.max("order_date").alias("_last"),
         F.min("order_date").alias("_first"),
-        n.alias("frequency"),
-        monetary.alias("monetary"),
-        recent_sum.alias("_recent_sum"),
-        n_recent.alias("orders_last_3m"),
-        F.count_if(~recent).alias("orders_first_3m"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("total_amount").alias("monetary"),
         F.count_if(status == "cancelled").alias("_cancelled"),
         F.count_if(status == "returned").alias("_returned"),
-    )
+        *more)
+
+
+def order_features(sums: DataFrame, end: Column, keys: list[str], kept: list[str] = ()) -> DataFrame:
+    """Every order-level feature, from sums over a window that ends on ``end``."""
     lifetime = F.col("monetary").cast("double") / F.col("frequency")
     last_3m = F.col("_recent_sum").cast("double") / F.col("orders_last_3m")
-    return agg.select(
-        "customer_id",
-        F.datediff(_d(w.obs_end), F.col("_last")).cast("long").alias("recency_days"),
+    return sums.select(
+        *keys,
+        F.datediff(end, F.col("_last")).cast("long").alias("recency_days"),
         "frequency",
         "monetary",
         lifetime.alias("avg_order_value_lifetime"),
@@ -64,9 +60,20 @@ def _order_aggregates(obs_orders: DataFrame, w: ChurnWindows) -> DataFrame:
         F.when(F.col("frequency") > 1,
                F.expr("datediff(_last, _first) div (frequency - 1)"))
         .otherwise(F.lit(0)).cast("long").alias("avg_days_between_orders"),
+        *kept,
     )
 
 
+def _order_aggregates(obs_orders: DataFrame, w: ChurnWindows) -> DataFrame:
+    """Every order-level feature in one groupBy (one shuffle, partial aggregation)."""
+    recent = F.col("order_date") >= _d(w.recent_start)
+    sums = order_sums(obs_orders, ["customer_id"], [
+        F.sum(F.when(recent, F.col("total_amount"))).alias("_recent_sum"),
+        F.count_if(recent).alias("orders_last_3m"),
+        F.count_if(~recent).alias("orders_first_3m")])
+    return order_features(sums, _d(w.obs_end), ["customer_id"])
+
+
 def rfm(obs_orders: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Recency (days to window end), frequency and monetary value."""
     return _order_aggregates(obs_orders, w).select(
@@ -94,23 +101,23 @@ def order_regularity(obs_orders: DataFrame, w: ChurnWindows = DEFAULT_WINDOWS) -
 
 
 def window_lines(order_items: DataFrame, orders: DataFrame, window_orders: DataFrame,
-                 w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Valid lines of the window's orders, with their customer.
+                 w: ChurnWindows = DEFAULT_WINDOWS, kept: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Valid lines of the window's orders, with the columns ``kept`` of their order.
 
     An item id is dropped when the rows it has on ANY valid order differ.  Only lines
     of ``window_orders`` are compared in full.  Ids that also lie on a valid order outside
     the window are found from the two id columns: few ids name several orders, and only
-    those orders are looked up in ``orders``.
+    those orders are looked up in ``orders`` (raw or valid ones) before they are de-duplicated.
     """
-    placed = order_items.join(window_orders.select("order_id", "customer_id"), "order_id")
+    placed = order_items.join(window_orders.select("order_id", *kept), "order_id")
     lines = single_version_rows(placed, "item_id")
     on_several = (order_items.groupBy(F.col("item_id").alias("_item"))
                   .agg(F.min("order_id").alias("_lo"), F.max("order_id").alias("_hi"))
                   .where("_lo <> _hi").select("_item"))
     places = order_items.select("item_id", "order_id").join(
         on_several, F.col("item_id").eqNullSafe(F.col("_item"))).select("_item", "order_id")
-    outside = orders.where(~F.col("order_date").between(_d(w.obs_start), _d(w.obs_end))).join(
-        places, "order_id", "left_semi")
+    looked_up = valid_orders(orders.join(places, "order_id", "left_semi"))
+    outside = looked_up.where(~F.col("order_date").between(_d(w.obs_start), _d(w.obs_end)))
     elsewhere = places.join(outside.select("order_id"), "order_id").select("_item").distinct()
     return lines.join(elsewhere, F.col("item_id").eqNullSafe(F.col("_item")), "left_anti")
 
@@ -120,7 +127,8 @@ def item_diversity(order_items: DataFrame, orders: DataFrame, w: ChurnWindows =
     """Distinct categories and products and mean quantity per line, per customer
     with at least one valid line on a window order.
 
-    ``window_orders`` are the window's part of ``orders``, for callers that can read it alone.
+    ``window_orders`` are the window's valid orders, for callers that can read them alone;
+    ``orders`` may then be the raw ones.
     """
     if window_orders is None:
         window_orders = observation_orders(orders, w)
@@ -135,8 +143,8 @@ def customer_features(orders: DataFrame, order_items: DataFrame, w: ChurnWindows
                       window_orders: DataFrame | None = None) -> DataFrame:
     """The 14 churn features per customer with a valid window order.
 
-    ``orders`` must be valid orders (see ``cleaning.valid_orders``);
-    ``order_items`` the raw lines; ``window_orders`` as in ``item_diversity``.
+    ``orders`` must be valid orders (see ``cleaning.valid_orders``), or raw ones with
+    ``window_orders`` as in ``item_diversity``; ``order_items`` the raw lines.
     Line features default to 0 for customers whose window orders have no lines.
     """
     if window_orders is None:
@@ -144,13 +152,18 @@ def customer_features(orders: DataFrame, order_items: DataFrame, w: ChurnWindows
     order_part = _order_aggregates(window_orders, w)
     item_part = item_diversity(order_items, orders, w, window_orders)
     joined = order_part.join(item_part, "customer_id", "left")
+    return with_line_defaults(joined, ["customer_id"])
+
+
+def with_line_defaults(joined: DataFrame, keys: list[str], kept: list[str] = ()) -> DataFrame:
+    """The features in model order, those of lines 0 where a customer has none."""
     return joined.select(
-        "customer_id",
+        *keys,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           if c in ("unique_categories", "unique_products") else
           F.coalesce(F.col(c), F.lit(0.0)).alias(c)
           if c == "avg_items_per_order" else F.col(c)
-          for c in FEATURE_COLUMNS])
+          for c in FEATURE_COLUMNS], *kept)
 
 
 def order_gaps(obs_orders: DataFrame) -> DataFrame:

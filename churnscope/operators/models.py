@@ -17,7 +17,7 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from churnscope.functions.scoring import risk_tier
 from churnscope.operators.prepare import clean_features, class_weight_map, lookup_customer
 
 CANDIDATES = ("logistic", "random_forest", "boosted_trees")
+ROWS_PER_TRAINING_PARTITION = 250_000
 
 
 @dataclass
@@ -128,6 +129,30 @@ def train_boosted(train: DataFrame, s: ModelSettings = ModelSettings()) -> Pipel
     return Pipeline(stages=[_assembler(), gbt]).fit(weighted)
 
 
+def training_rows(prepared: DataFrame, keys: tuple[str, ...] = (KEY_COLUMN,)) -> DataFrame:
+    """Train rows laid out by key, in a number of partitions that follows from their
+    count alone.  Forests draw their samples per partition, so the same rows give the same
+    model whatever the session's partition settings."""
+    train = prepared.where(F.col("split") == "train")
+    parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
+    return train.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
+def fit_candidate(name: str, prepared: DataFrame, s: ModelSettings = ModelSettings(),
+                  keys: tuple[str, ...] = (KEY_COLUMN,)) -> ModelBundle:
+    """One of the ``CANDIDATES``, fitted to the rows whose ``split`` is 'train'; ``keys`` identify a row."""
+    train = training_rows(prepared, keys)
+    if name == "logistic":
+        scaler = fit_scaler(prepared)
+        return ModelBundle(train_logistic(scaler.transform(train), s),
+                           ModelMetadata("logistic", needs_scaling=True), scaler)
+    if name == "random_forest":
+        return ModelBundle(train_forest(train, s), ModelMetadata("random_forest"))
+    if name == "boosted_trees":
+        return ModelBundle(train_boosted(train, s), ModelMetadata("boosted_trees"))
+    raise ValueError(f"unknown candidate {name!r}")
+
+
 def predict(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
     """Add ``probability`` (of churn, a double) to rows of filled features."""
     inputs = rows
@@ -167,6 +192,33 @@ def score_customer(bundle: ModelBundle, features: DataFrame, customer_id: int) -
         KEY_COLUMN, F.round("probability", 4).alias("probability"), "tier", *FEATURE_COLUMNS)
 
 
+def score_drivers(bundle: ModelBundle, features: DataFrame) -> DataFrame:
+    """How much each feature raises or lowers each customer's probability.
+
+    A customer is scored as they are and once per feature with that feature alone set to its mean
+    over all customers; ``effect`` is the difference.  All these rows go through the model in one pass.
+    Columns: ``customer_id, feature, value, average, probability, effect``, 14 rows per customer.
+    """
+    filled = clean_features(features.select(KEY_COLUMN, *FEATURE_COLUMNS))
+    means = filled.agg(F.struct(*[F.avg(c).alias(c) for c in FEATURE_COLUMNS]).alias("_mean"))
+    joined = filled.crossJoin(F.broadcast(means))  # one row of means
+
+    def variant(changed: str | None) -> Column:
+        value, mean = (F.col(changed), F.col(f"_mean.{changed}")) if changed else (F.lit(None).cast("double"),) * 2
+        return F.struct(F.lit(changed).cast("string").alias("feature"), value.alias("value"), mean.alias("average"),
+                        *[F.col(f"_mean.{c}" if c == changed else c).alias(c) for c in FEATURE_COLUMNS])
+
+    variants = joined.select(KEY_COLUMN, F.inline(F.array(*map(variant, (None, *FEATURE_COLUMNS)))))
+    scored = predict(bundle, variants)
+    given = F.col("feature").isNull()
+    per_customer = scored.groupBy(KEY_COLUMN).agg(
+        F.max(F.when(given, F.col("probability"))).alias("_as_is"),
+        F.collect_list(F.when(~given, F.struct("feature", "value", "average", "probability"))).alias("_changed"))
+    return per_customer.select(KEY_COLUMN, "_as_is", F.inline("_changed")).select(
+        KEY_COLUMN, "feature", "value", "average", F.col("_as_is").alias("probability"),
+        (F.col("_as_is") - F.col("probability")).alias("effect"))
+
+
 def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
     """(feature, importance) of a tree-ensemble pipeline, largest first."""
     values = model.stages[-1].featureImportances.toArray().tolist()

@@ -57,7 +57,7 @@ class ShopData:
         """Features from the same dated orders as the labels, so a job that needs
         both de-duplicates them once (Spark reuses the exchange)."""
         return features.customer_features(
-            self.orders, self.raw.order_items, self.windows,
+            self.raw.purchase_orders, self.raw.order_items, self.windows,
             features.observation_orders(self.label_orders, self.windows))
 
     @cached_property

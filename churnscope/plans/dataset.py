@@ -48,7 +48,7 @@ def order_regularity(spark: SparkSession, source_dir: str) -> DataFrame:
 def item_diversity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct categories and products and mean line quantity per customer."""
     data = ShopData(spark, source_dir)
-    return feat.item_diversity(data.raw.order_items, data.orders, data.windows, data.obs_orders)
+    return feat.item_diversity(data.raw.order_items, data.raw.purchase_orders, data.windows, data.obs_orders)
 
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,12 +10,17 @@ seed and data give the same model).
 from __future__ import annotations
 
 import hashlib
+import inspect
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope import config
 from churnscope.config import FEATURE_COLUMNS, KEY_COLUMN, LABEL_COLUMN
-from churnscope.operators import metrics, models, prepare
+from churnscope.functions import text
+from churnscope.operators import cleaning, cutoffs, features, labels, metrics, models, prepare
 from churnscope.operators.models import ModelBundle, ModelMetadata, ModelSettings
 from churnscope.plans.context import ShopData
 from churnscope.plans.portfolio import describe_customer, store_report
@@ -24,14 +29,17 @@ from churnscope.sources.raw import table_path
 from churnscope.sources.tables import TableStore, new_version_id, path_exists
 
 WINNER = "churn_model"
-ROWS_PER_TRAINING_PARTITION = 250_000
+
+
+#: Code that decides what a model is trained on; a changed rule must not be scored by an old model.
+_RULES = (config, text, cleaning, features, labels, cutoffs, prepare, models)
 
 
 def _fingerprint(spark: SparkSession, source_dir: str, settings: ModelSettings) -> str:
-    """Digest of the input files (path, size, modification time) and settings."""
+    """Digest of the input files (path, size, modification time), settings and feature rules."""
     sc = spark.sparkContext
     jvm = sc._jvm
-    parts = [repr(settings)]
+    parts = [repr(settings), *map(inspect.getsource, _RULES)]
     for name in ("customers", "purchase_orders", "order_items"):
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
         fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
@@ -42,16 +50,30 @@ def _fingerprint(spark: SparkSession, source_dir: str, settings: ModelSettings)
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+@dataclass
+class DerivedTables:
+    """Features and labels that a job has derived itself."""
+
+    features: DataFrame
+    labels: DataFrame
+
+
 class ModelJobs:
-    """Training inputs and fitted models for one folder of raw exports."""
+    """Training inputs and fitted models for one folder of raw exports.
+
+    ``data`` has the ``features`` and ``labels`` to train on, by default those of the raw exports'
+    valid rows; models trained on others are kept apart under ``purpose``.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str,
-                 settings: ModelSettings | None = None) -> None:
+    keys: tuple[str, ...] = (KEY_COLUMN,)
+
+    def __init__(self, spark: SparkSession, source_dir: str, settings: ModelSettings | None = None,
+                 data: ShopData | DerivedTables | None = None, purpose: str = "models") -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings or ModelSettings()
-        self.data = ShopData(spark, source_dir)
-        self.root = source_workspace(spark, source_dir, "models",
+        self.data = data or ShopData(spark, source_dir)
+        self.root = source_workspace(spark, source_dir, purpose,
                                      _fingerprint(spark, source_dir, self.settings))
         self.store = TableStore(spark, f"{self.root}/selected")
         self._prepared: DataFrame | None = None
@@ -68,53 +90,34 @@ class ModelJobs:
             self._prepared = df.checkpoint(eager=True)
         return self._prepared
 
-    def _train_rows(self) -> DataFrame:
-        """Train rows laid out by key, in a number of partitions that follows from
-        their count alone.  Forests draw their samples per partition, so the same
-        rows give the same model whatever the session's partition settings."""
-        train = self.prepared.where(F.col("split") == "train")
-        parts = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
-        return train.repartition(parts, KEY_COLUMN).sortWithinPartitions(KEY_COLUMN)
-
-    def _fit(self, name: str) -> ModelBundle:
-        s = self.settings
-        prepared = self.prepared
-        train = self._train_rows()
-        if name == "logistic":
-            scaler = models.fit_scaler(prepared)
-            model = models.train_logistic(scaler.transform(train), s)
-            return ModelBundle(model, ModelMetadata("logistic", needs_scaling=True), scaler)
-        if name == "random_forest":
-            return ModelBundle(models.train_forest(train, s), ModelMetadata("random_forest"))
-        if name == "boosted_trees":
-            return ModelBundle(models.train_boosted(train, s), ModelMetadata("boosted_trees"))
-        raise ValueError(f"unknown candidate {name!r}")
-
     def candidate(self, name: str) -> ModelBundle:
         """A fitted candidate, loaded when this input was already fitted."""
         path = f"{self.root}/{name}"
         if self._exists(f"{path}/metadata/_SUCCESS"):
             return models.load_bundle(path, self.spark)
-        bundle = self._fit(name)
+        bundle = models.fit_candidate(name, self.prepared, self.settings, self.keys)
         models.save_bundle(bundle, path, self.spark)
         return bundle
 
     def predictions(self, name: str) -> DataFrame:
         return models.test_predictions(self.candidate(name), self.prepared)
 
+    def all_predictions(self) -> DataFrame:
+        """The test rows' predictions by every candidate, named in ``model``."""
+        parts = [self.predictions(name).select(F.lit(name).alias("model"), "*") for name in models.CANDIDATES]
+        return reduce(DataFrame.unionByName, parts)
+
+    def compare(self) -> DataFrame:
+        """Metrics of every candidate on the test rows, the best one flagged."""
+        return metrics.model_comparison(self.all_predictions().select(
+            "model", F.col(LABEL_COLUMN).alias("label"), "probability"), list(models.CANDIDATES))
+
     def select(self) -> tuple[DataFrame, ModelBundle]:
         """Train every candidate, compare them on the test rows, save the winner."""
-        preds = None
-        bundles = {}
-        for name in models.CANDIDATES:
-            bundles[name] = self.candidate(name)
-            p = models.test_predictions(bundles[name], self.prepared).select(
-                F.lit(name).alias("model"), F.col(LABEL_COLUMN).alias("label"), "probability")
-            preds = p if preds is None else preds.unionByName(p)
-        comparison = metrics.model_comparison(preds, list(models.CANDIDATES))
+        comparison = self.compare()
         rows = comparison.collect()
         best = next(r for r in rows if r["is_best"])
-        winner = bundles[best["model"]]
+        winner = self.candidate(best["model"])
         winner.metadata = ModelMetadata(best["model"], best["pr_auc"], best["roc_auc"], best["f1"],
                                         list(FEATURE_COLUMNS), winner.metadata.needs_scaling)
         path = f"{self.root}/{WINNER}/{new_version_id()}"
@@ -212,6 +215,11 @@ def _stored_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("scored_customers", version)
 
 
+def score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why a customer is at risk: each feature's effect on the saved model's probability."""
+    return models.score_drivers(ModelJobs(spark, source_dir).winner(), _stored_scores(spark, source_dir))
+
+
 def score_all_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored scores of all customers, highest risk first."""
     return _stored_scores(spark, source_dir).orderBy(

@@ -65,12 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Folder for tables, models and exports written by the jobs.
 
-    ``spark.churnscope.workspace`` wins when set; otherwise the workspace sits
-    beside the checkpoint data in the shared checkpoint folder.
+    ``spark.churnscope.workspace`` wins when set; otherwise the workspace sits in the
+    shared checkpoint folder.  Spark adds a part of its own for each application to that folder's
+    path, which is left out here, so that the next application finds tables and models again.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/workspace"
+        root = checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/workspace"
     return "/".join([root.rstrip("/"), *parts])
 
 
