@@ -9,7 +9,10 @@ turning the features into (feature, value) rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -104,29 +107,59 @@ def feature_density(profile: DataFrame, cols=PROFILE_FEATURES, points: int = 200
     return dens.select("feature", F.col("point").cast("int"), "x", "density")
 
 
+def _pair_sums(pairs: list[tuple[int, int]]):
+    """Sums, squares and products of all pairs of columns, one small table per batch of rows."""
+    first, second = (np.array(side) for side in zip(*pairs))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            values = batch.to_numpy(float, na_value=np.nan)
+            known = ~np.isnan(values)
+            n = known.sum(axis=0)
+            centre = np.where(known, values, 0).sum(axis=0) / np.maximum(n, 1)
+            x, there = np.where(known, values - centre, 0), known.astype(float)
+            n = there.T @ there  # rows where both columns are known
+            mean = x.T @ there / np.maximum(n, 1)  # of the row's column, where the other is known too
+            square = (x * x).T @ there - n * mean ** 2
+            product = x.T @ x - n * mean * mean.T
+            mean += centre[:, None]
+            low, high = (np.stack([pick(np.where(known & known[:, [k]], values, worst), axis=0)
+                                   for k in range(x.shape[1])], axis=1)
+                         for pick, worst in ((np.min, np.inf), (np.max, -np.inf)))
+            a, b = (first, second), (second, first)
+            yield pd.DataFrame({
+                "k": np.arange(len(pairs)), "n": n[a].astype(int), "mx": mean[a], "my": mean[b], "xx": square[a],
+                "yy": square[b], "xy": product[a], "x_lo": low[a], "x_hi": high[a], "y_lo": low[b], "y_hi": high[b]})
+    return run
+
+
 def feature_correlation(profile: DataFrame, cols) -> DataFrame:
     """Sample Pearson r of every pair (a before b), each over the rows where
-    both are non-NULL; NULL with under two such rows or a constant side.
+    both are known (neither NULL nor NaN); NULL with under two such rows or a constant side.
 
-    Each row becomes one (pair, x, y) row per pair, rows with a missing side
-    are dropped, and one grouped aggregation computes every pair's
-    covariance and deviations; partial aggregation leaves one row per pair
-    and map task before the shuffle.
+    Every batch of rows becomes one table of sums and products for all pairs, by a few matrix
+    products, and these small tables are added up.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    long = profile.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y"))
-        for k, (a, b) in enumerate(pairs)])).alias("_p")).select("_p.*")
-    stats = long.where(F.col("x").isNotNull() & F.col("y").isNotNull()).groupBy("k").agg(
-        F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"))
+    places = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    sums = profile.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(
+        _pair_sums(places), "k int, n long, mx double, my double, xx double, yy double, xy double, "
+                            "x_lo double, x_hi double, y_lo double, y_hi double").where("n > 0")
+    total = F.sum("n")
+    mean_x, mean_y = (F.sum(F.col("n") * F.col(c)) / total for c in ("mx", "my"))
+
+    def spread(own: str, a: str, b: str, means: Column) -> Column:
+        """Squares or products about the overall means, from those about each batch's own."""
+        return F.sum(F.col(own) + F.col("n") * F.col(a) * F.col(b)) - total * means
+
+    varied = (F.min("x_lo") < F.max("x_hi")) & (F.min("y_lo") < F.max("y_hi"))
+    stats = sums.groupBy("k").agg(F.when(varied, spread("xy", "mx", "my", mean_x * mean_y) / F.sqrt(
+        spread("xx", "mx", "mx", mean_x * mean_x) * spread("yy", "my", "my", mean_y * mean_y))).alias("r"))
     grid = profile.sparkSession.createDataFrame(
-        [(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, a string, b string")
-    return F.broadcast(grid).join(stats, "k", "left").select(
-        "a", "b", F.when((F.col("sx") > 0) & (F.col("sy") > 0),
-                         F.col("c") / (F.col("sx") * F.col("sy"))).alias("r"))
+        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(places)], "k int, a string, b string")
+    return F.broadcast(grid).join(stats, "k", "left").select("a", "b", "r")
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:
@@ -142,28 +175,17 @@ def row_text(df: DataFrame) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
 
 
-def table_preview(name: str, df: DataFrame, n: int = 5, probe: int = 100) -> DataFrame:
+def table_preview(name: str, df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct rows by key (first column), ties broken by the
     other columns ascending, NULLs first.
 
-    The ``probe`` smallest keys (a top-k that keeps ``probe`` rows per task)
-    usually reveal the n-th smallest distinct key; the table is then cut to
-    rows up to that key, a filter the Parquet scan can use, before repeats are
-    removed.  Only when the probe holds fewer than ``n`` distinct keys is the
-    whole table de-duplicated.
+    The ``n`` smallest distinct keys are found from the key column alone; only their rows are
+    read in full and freed of repeats.
     """
     key = df.columns[0]
     order = [F.col(c).asc_nulls_first() for c in df.columns]
-    probe_keys = [r[0] for r in df.select(key).orderBy(F.col(key).asc_nulls_first())
-                  .limit(probe).collect()]
-    distinct_keys = list(dict.fromkeys(probe_keys))
-    candidates = df
-    if len(distinct_keys) >= n:
-        cutoff = distinct_keys[n - 1]
-        if cutoff is None:
-            candidates = df.where(F.col(key).isNull())
-        else:
-            candidates = df.where(F.col(key).isNull() | (F.col(key) <= F.lit(cutoff)))
+    keys = df.select(F.col(key).alias("_key")).distinct().orderBy(F.col("_key").asc_nulls_first()).limit(n)
+    candidates = df.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     top = candidates.dropDuplicates().orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(

@@ -14,7 +14,7 @@ from churnscope.operators import cleaning, updates
 from churnscope.plans import build
 from churnscope.plans import updates as update_jobs
 from churnscope.plans.sql import reference_sql
-from churnscope.sources.csv import write_csv
+from churnscope.sources.csv import read_csv, write_csv
 from churnscope.sources.raw import CUSTOMERS_SCHEMA, read_raw
 from churnscope.sources.tables import TableStore
 from tests.oracle import assert_same_rows
@@ -86,6 +86,28 @@ def test_csv_ingest_round_trip(spark, tmp_path):
         build.ingest_csv(spark, {"customers": str(bad)}, str(tmp_path / "t3"))
 
 
+def test_csv_keeps_odd_text(spark, tmp_path):
+    # Made-up text that CSV files easily lose or confuse.
+    odd = ["\\N", "\\\\N", "\\", "a\\", 'say "x"', '"', "a,b", "N", "\\n", "x\\N", "", None, " ", "é\u2028"]
+    for name, more in (("plain", []), ("breaks", ["two\nlines", "\r\n"])):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(odd + more)], "k long, t string")
+        write_csv(df.coalesce(1), str(tmp_path / name))
+        assert sorted(read_csv(spark, str(tmp_path / name), df.schema).collect()) == df.collect()
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(20_000).withColumn("t", F.concat(F.lit("text "), F.col("id")))
+    write_csv(df.coalesce(1), str(tmp_path / "large"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        back = read_csv(spark, str(tmp_path / "large"), df.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert back.agg(F.count("*"), F.sum("id")).first() == df.agg(F.count("*"), F.sum("id")).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_parameters_are_bound(spark, small_dir):
     orders = cleaning.valid_orders(read_raw(spark, small_dir, "purchase_orders"))
     hostile = spark.createDataFrame([(1, "x' OR '1'='1")], "order_id long, status string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,23 @@ def test_numeric_columns_and_formats(spark):
 
 def test_eda_report(spark, odd_dir):
     assert_same_rows(profile.eda_report(spark, odd_dir), odd_dir, reference_sql("eda_report"))
+
+
+def test_correlation_with_gaps_and_constant_columns(spark):
+    rng = np.random.default_rng(4)
+    table = rng.normal(1e5, 3, (900, 4))
+    table[:, 1] += table[:, 0]
+    table[rng.random(table.shape) < 0.2] = np.nan
+    table[:, 3] = 0.1  # constant
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) + (None,) for r in table]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(7)
+    found = {(r.a, r.b): r.r for r in prof_ops.feature_correlation(df, "abcde").collect()}
+    assert len(found) == 10
+    for (a, b), r in found.items():
+        if {a, b} & {"d", "e"}:
+            assert r is None
+        else:
+            both = table[:, ["abcd".index(a), "abcd".index(b)]]
+            both = both[~np.isnan(both).any(axis=1)]
+            assert r == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-6)
+    assert all(r.r is None for r in prof_ops.feature_correlation(df.limit(0), "abcde").collect())
