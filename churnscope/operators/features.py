@@ -155,6 +155,21 @@ def customer_features(orders: DataFrame, order_items: DataFrame, w: ChurnWindows
     return with_line_defaults(joined, ["customer_id"])
 
 
+def features_of(customers: DataFrame, purchase_orders: DataFrame, order_items: DataFrame,
+                w: ChurnWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """``customer_features`` of some customers, from raw rows, reading in full only what decides them.
+
+    That is every row of their orders, every row of the item ids on those, and the orders that
+    these rows name: a line is valid only if all rows of its item id agree.
+    """
+    theirs = purchase_orders.join(customers, "customer_id", "left_semi").select("order_id")
+    items = order_items.join(theirs, "order_id", "left_semi").select("item_id")
+    lines = order_items.join(items, "item_id", "left_semi")
+    named = theirs.unionByName(lines.select("order_id"))
+    orders = valid_orders(purchase_orders.join(named, "order_id", "left_semi"))
+    return customer_features(orders, lines, w).join(customers, "customer_id", "left_semi")
+
+
 def with_line_defaults(joined: DataFrame, keys: list[str], kept: list[str] = ()) -> DataFrame:
     """The features in model order, those of lines 0 where a customer has none."""
     return joined.select(

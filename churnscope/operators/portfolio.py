@@ -154,3 +154,34 @@ def top_risk_per_region(scored_profile: DataFrame, k: int = 10, p: str = "p") ->
     return ranked.where(F.col("rank") <= k).select(
         "region", F.col("rank").cast("int").alias("rank"), "customer_id", p, "tier")
 
+
+
+def customer_briefs(scored: DataFrame, asked: DataFrame, customers: DataFrame, playbook: DataFrame) -> DataFrame:
+    """One row for each customer in ``asked`` that has scored features.
+
+    ``customers`` gives the names.  Averages are those of all scored customers, so a brief does
+    not depend on who else was asked about.  Without a customer row or playbook entry the name or the
+    advice is NULL.
+    """
+    few = customer_scorecard(scored.join(asked, "customer_id", "left_semi"), "probability").join(
+        scored.select("customer_id", *INDICATORS), "customer_id")
+    advice = retention_actions(few, playbook).drop("tier")
+    averages = F.broadcast(portfolio_averages(scored))  # one row
+    differences = [F.try_divide((F.col(c).cast("double") - F.col(average)) * 100, average).alias(name)
+                   for c, average, name in (("monetary", "avg_monetary", "monetary_pct_diff"),
+                                            ("frequency", "avg_frequency", "frequency_pct_diff"),
+                                            ("recency_days", "avg_recency_days", "recency_pct_diff"))]
+    return (few.join(customers.select("customer_id", "name"), "customer_id", "left")
+            .join(advice, "customer_id", "left").crossJoin(averages).select(
+                "customer_id", "name", "probability", "tier", "strategy", "action", "offer", "channel", "monetary",
+                "frequency", "recency_days", "avg_order_value_lifetime", *INDICATORS, "activity", *differences))
+
+
+def risk_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Scored customers of two times side by side, and the change of their probability; the columns of
+    a time at which a customer was not active are NULL."""
+    shown = ["probability", "tier", "frequency", "recency_days"]
+    earlier = before.select("customer_id", *[F.col(c).alias(f"{c}_before") for c in shown])
+    return earlier.join(now.select("customer_id", *shown), "customer_id", "full").select(
+        "customer_id", *[f"{c}_before" for c in shown], *shown,
+        (F.col("probability") - F.col("probability_before")).alias("change"))

@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import analytics, cleaning
+from churnscope.config import DEFAULT_WINDOWS
+from churnscope.operators import analytics, cleaning, trends
 from churnscope.plans.context import ShopData
 
 BACKTEST_CUTOFFS = [date(2024, 3, 31), date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30)]
@@ -41,3 +42,14 @@ def feature_percentiles_approx(spark: SparkSession, source_dir: str) -> DataFram
 def approx_active_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct ordering customers per calendar month."""
     return analytics.approx_active_customers_by_month(ShopData(spark, source_dir).orders)
+
+
+def order_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, value, cancellations, returns and new customers month by month."""
+    return trends.order_trends(ShopData(spark, source_dir).orders)
+
+
+def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers stay away before they buy again, over both churn windows: it
+    shows whether two months without an order really mean that a customer has left."""
+    return trends.repeat_purchase_curve(ShopData(spark, source_dir).label_orders, DEFAULT_WINDOWS.pred_end)

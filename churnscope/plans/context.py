@@ -60,6 +60,10 @@ class ShopData:
             self.raw.purchase_orders, self.raw.order_items, self.windows,
             features.observation_orders(self.label_orders, self.windows))
 
+    def features_of(self, customers: DataFrame) -> DataFrame:
+        """Features of the named customers alone, without deriving everyone's."""
+        return features.features_of(customers, self.raw.purchase_orders, self.raw.order_items, self.windows)
+
     @cached_property
     def labels(self) -> DataFrame:
         return labels.churn_labels(self.customers, self.label_orders, self.windows)

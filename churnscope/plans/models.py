@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnscope import config
 from churnscope.config import FEATURE_COLUMNS, KEY_COLUMN, LABEL_COLUMN
 from churnscope.functions import text
-from churnscope.operators import cleaning, cutoffs, features, labels, metrics, models, prepare
+from churnscope.operators import cleaning, cutoffs, features, labels, metrics, models, portfolio, prepare
 from churnscope.operators.models import ModelBundle, ModelMetadata, ModelSettings
 from churnscope.plans.context import ShopData
 from churnscope.plans.portfolio import describe_customer, store_report
@@ -206,7 +206,7 @@ def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return saved.join(again, KEY_COLUMN)
 
 
-def _stored_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer with features, scored by the saved winning model and
     stored as ``scored_customers``."""
     jobs = ModelJobs(spark, source_dir)
@@ -217,12 +217,12 @@ def _stored_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why a customer is at risk: each feature's effect on the saved model's probability."""
-    return models.score_drivers(ModelJobs(spark, source_dir).winner(), _stored_scores(spark, source_dir))
+    return models.score_drivers(ModelJobs(spark, source_dir).winner(), stored_scores(spark, source_dir))
 
 
 def score_all_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored scores of all customers, highest risk first."""
-    return _stored_scores(spark, source_dir).orderBy(
+    return stored_scores(spark, source_dir).orderBy(
         F.col("probability").desc(), KEY_COLUMN).select(
         KEY_COLUMN, "probability", "tier", "recency_days", "frequency", "monetary")
 
@@ -231,8 +231,8 @@ def score_requested_customers(spark: SparkSession, source_dir: str) -> DataFrame
     """Customers named in scoring requests, scored once each; unknown ids are
     skipped.  Probability rounded to 4 places, tier from the exact value."""
     jobs = ModelJobs(spark, source_dir)
-    features = prepare.lookup_customers(jobs.data.features, jobs.data.requested_ids)
-    rounded = models.score_customers(jobs.winner(), features).select(
+    asked = jobs.data.features_of(jobs.data.requested_ids)
+    rounded = models.score_customers(jobs.winner(), asked).select(
         KEY_COLUMN, F.round("probability", 4).alias("probability"), "tier", *FEATURE_COLUMNS)
     return rounded.orderBy(F.col("probability").desc(), KEY_COLUMN)
 
@@ -241,7 +241,7 @@ def model_portfolio_report(spark: SparkSession, source_dir: str, lo: float = 0.2
                            pattern: str = "") -> DataFrame:
     """The portfolio report on the saved model's probabilities: KPIs are returned;
     histogram, ranking and CSV export are stored."""
-    scored = _stored_scores(spark, source_dir).withColumnRenamed("probability", "p")
+    scored = stored_scores(spark, source_dir).withColumnRenamed("probability", "p")
     return store_report(spark, source_dir, scored, "model_", lo, hi, pattern)
 
 
@@ -249,6 +249,13 @@ def customer_view(spark: SparkSession, source_dir: str, customer_id: int = 10000
     """What an account manager needs to know of one customer: probability, tier, the
     playbook entry of that tier, and spend, orders and recency against the averages."""
     jobs = ModelJobs(spark, source_dir)
-    features = jobs.data.features
-    scored = models.score_customer(jobs.winner(), features, customer_id)
-    return describe_customer(scored, features, jobs.data.raw.retention_playbook)
+    asked = spark.createDataFrame([(customer_id,)], "customer_id long")
+    scored = models.score_customer(jobs.winner(), jobs.data.features_of(asked), customer_id)
+    return describe_customer(scored, jobs.data.features, jobs.data.raw.retention_playbook)
+
+
+def requested_customer_briefs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What account managers need to know of every customer that someone asked about: risk,
+    retention advice, key figures and how these compare with the portfolio."""
+    scored, data = stored_scores(spark, source_dir), ShopData(spark, source_dir)
+    return portfolio.customer_briefs(scored, data.requested_ids, data.customers, data.raw.retention_playbook)

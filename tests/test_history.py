@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnscope.config import FEATURE_COLUMNS
-from churnscope.operators import cutoffs, drift, models, updates
+from churnscope.operators import cutoffs, drift, models, portfolio, updates
 from churnscope.operators.models import ModelSettings
 from churnscope.plans import analytics, dataset, history
 from churnscope.plans.context import ShopData
@@ -140,3 +140,41 @@ def test_drivers_of_a_score(spark, small_dir):
             assert any(r.effect != 0 for r in rows)
             assert all(r.average == pytest.approx(mean) for r in rows)
             assert all(r.effect == pytest.approx(score[r.customer_id] - changed[r.customer_id], abs=1e-9) for r in rows)
+
+
+def test_features_of_some_customers(spark, odd_dir):
+    data = ShopData(spark, odd_dir)
+    asked = data.requested_ids
+    rounded = lambda df: sorted(str(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in df.collect())
+    found = rounded(data.features_of(asked))
+    assert found == rounded(data.features.join(asked, "customer_id", "left_semi")) and len(found) > 50
+
+
+def test_risk_changes_side_by_side(spark):
+    # Made-up scores of two months.
+    schema = "customer_id long, probability double, tier string, frequency long, recency_days long"
+    before = spark.createDataFrame([(1, 0.2, "LOW", 3, 9), (2, 0.8, "HIGH", 1, 99)], schema)
+    now = spark.createDataFrame([(1, 0.5, "MEDIUM", 3, 39), (3, 0.1, "LOW", 5, 1)], schema)
+    found = {r.customer_id: r for r in portfolio.risk_changes(before, now).collect()}
+    assert found[1].change == pytest.approx(0.3) and (found[1].tier_before, found[1].tier) == ("LOW", "MEDIUM")
+    assert found[2].tier is None and found[2].change is None and found[3].probability_before is None
+
+
+def test_briefs_do_not_depend_on_who_else_is_asked_about(spark, small_dir):
+    data = ShopData(spark, small_dir)
+    scored = data.features.withColumn("probability", F.lit(0.75)).withColumn("tier", F.lit("HIGH")).cache()
+    asked = data.requested_ids
+    brief = lambda ids: portfolio.customer_briefs(scored, ids, data.customers, data.raw.retention_playbook)
+    rows = brief(asked).collect()
+    known = {r.customer_id: r for r in scored.collect()}
+    assert {r.customer_id for r in rows} == {r.customer_id for r in asked.collect()} & set(known)
+    mean = sum(float(r.monetary) for r in known.values()) / len(known)
+    for r in rows:
+        given = known[r.customer_id]
+        assert (r.monetary, r.recency_days, r.trend_ratio) == (given.monetary, given.recency_days, given.trend_ratio)
+        assert r.monetary_pct_diff == pytest.approx((float(given.monetary) - mean) / mean * 100)
+        assert r.activity == ("Active" if given.recency_days <= 30 else "Inactive") and r.strategy
+    alone = brief(asked.where(F.col("customer_id") == rows[0].customer_id)).collect()
+    assert alone == rows[:1]
+    assert all(r.strategy is None for r in portfolio.customer_briefs(
+        scored, asked, data.customers.limit(0), data.raw.retention_playbook.limit(0)).collect())

@@ -26,6 +26,8 @@ JOBS = [
     ("churn_rate_by_segment_region", analytics.churn_rate_by_segment_region, False, 1e-9),
     ("churn_by_signup_cohort", analytics.churn_by_signup_cohort, False, 1e-9),
     ("churn_rate_by_cutoff", analytics.churn_rate_by_cutoff, True, 1e-9),
+    ("order_trends", analytics.order_trends, True, 1e-9),
+    ("repeat_purchase_curve", analytics.repeat_purchase_curve, True, 1e-9),
 ]
 
 
