@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.words import mix
@@ -99,25 +99,34 @@ def _compared(scale: int, width: int):
     return run
 
 
+def _cuts_up_to(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at or below ``value``, by halving the search each time."""
+    table = F.lit(cuts).cast("array<long>")
+    steps = F.lit([1 << k for k in reversed(range(len(cuts).bit_length()))] or [0])
+    return F.aggregate(steps.cast("array<int>"), F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def _with_next(docs: DataFrame, parts: int) -> DataFrame:
     """Rows in ``doc_id`` order, cut into partitions that end with the next one's first row.
 
     The cuts come from ids alone; the driver sees one id per partition.
     """
     cuts = docs.approxQuantile("order", [i / parts for i in range(1, parts)], 0.2 / parts)
-    part = F.lit(0)
-    for k, cut in enumerate(sorted({int(c) for c in cuts})):
-        part = F.when(F.col("order") >= cut, k + 1).otherwise(part)
-    placed = docs.withColumn("part", part)
+    placed = docs.withColumn("part", _cuts_up_to(F.col("order"), sorted({int(c) for c in cuts})))
     firsts = [tuple(r) for r in placed.groupBy("part").agg(F.min("order")).sort("part").collect()]
-    ahead = F.array().cast("array<struct<part:int,ahead:boolean>>")
-    for (_, first), (before, _) in zip(firsts, firsts[-1:] + firsts[:-1]):
-        ahead = F.when(F.col("order") == first, F.array(
-            F.struct(F.lit(before).alias("part"), F.lit(True).alias("ahead")))).otherwise(ahead)
+    count = firsts[-1][0] + 1 if firsts else 1
+    starts, befores = [None] * count, [None] * count  # by part: its first row, and the part before it
+    for (part, first), (before, _) in zip(firsts, firsts[-1:] + firsts[:-1]):
+        starts[part], befores[part] = first, before
+    of_part = lambda values, kind: F.get(F.lit(values).cast(f"array<{kind}>"), F.col("part"))
+    none = F.array().cast("array<struct<part:int,ahead:boolean>>")
+    ahead = F.when(F.col("order") == of_part(starts, "long"), F.array(
+        F.struct(of_part(befores, "int").alias("part"), F.lit(True).alias("ahead")))).otherwise(none)
     own = F.array(F.struct(F.col("part"), F.lit(False).alias("ahead")))
     return (placed.withColumn("place", F.explode(F.concat(own, ahead)))
             .select("doc_id", "text", "order", "place.*")
-            .repartitionById(max(1, len(firsts) and firsts[-1][0] + 1), F.col("part"))
+            .repartitionById(count, F.col("part"))
             .sortWithinPartitions("ahead", "order", "text"))
 
 

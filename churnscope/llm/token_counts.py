@@ -8,6 +8,7 @@ keeps its span in the text, and spans are matched with the sections' spans.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +19,20 @@ from pyspark.sql import functions as F
 
 #: Splits text into pieces before byte pairs merge, as the byte-level vocabularies expect.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_GAP = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{100000,}}")
 RULES = ("first", "middle", "split")
 _LOADED: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
-def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def load_encoding(ranks: bytes, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a rank file's content, and each token's length in bytes."""
     parts = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in parts}
     lengths = np.zeros(max(merges.values()) + 1, np.int64)
     for token, rank in merges.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges,
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges,
                              special_tokens={}), lengths
 
 
@@ -50,17 +53,32 @@ def shares(bounds: np.ndarray, cuts: np.ndarray, rule: str) -> np.ndarray:
     return np.diff(before).astype(float)
 
 
+def encode(encoding: tiktoken.Encoding, gaps: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text.
+
+    The pattern cannot look back over very long white space.  Such a stretch, but for its last character if text
+    follows, is one piece to the pattern anyway, so ``gaps``, which has no pattern to speak of, encodes it.
+    """
+    tokens, start = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        tokens += encoding.encode_ordinary(text[start:gap.start()])
+        start = gap.end() if gap.end() == len(text) else gap.end() - 1
+        tokens += gaps.encode_ordinary(text[gap.start():start])
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def _counted(ranks, rule: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not _LOADED:
             _LOADED["encoding"] = load_encoding(ranks.value)
-        encoding, lengths = _LOADED["encoding"]
+            _LOADED["gaps"] = load_encoding(ranks.value, r"\s+")
+        (encoding, lengths), (gaps, _) = _LOADED["encoding"], _LOADED["gaps"]
         for batch in batches:
             ids, rows = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""
                 lines = _lines(text)
-                tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+                tokens = np.array(encode(encoding, gaps, text), dtype=np.int64)
                 bounds = np.concatenate([[0], np.cumsum(lengths[tokens])])
                 sizes = [len(x.encode("utf-8", "replace")) for x in lines]
                 chars = np.cumsum([0] + [len(x) for x in lines])

@@ -202,7 +202,7 @@ def read_archives(archives: DataFrame, root: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for revisits,
     whose own ``payload`` is null.  A payload that does not match its digest raises.
     """
-    return archives.select("archive").repartition("archive").mapInPandas(_read(root), _RECORD)
+    return archives.select("archive").repartition(max(1, archives.count())).mapInPandas(_read(root), _RECORD)
 
 
 def archive_round_trip(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

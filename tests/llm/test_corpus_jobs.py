@@ -48,6 +48,21 @@ def test_sections_add_up_to_the_whole_text(spark):
         assert [(r.start, r.end) for r in found if r.doc_id == 1] == [(0, 6), (6, 7), (7, 8), (8, 14), (14, 19)]
 
 
+def test_very_long_white_space(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as file:
+        data = file.read()
+    (encoding, _), (gaps, _) = token_counts.load_encoding(data), token_counts.load_encoding(data, r"\s+")
+    for text in ("a" + " " * 300_000 + "b c", "\n" * 200_000 + " x", " " * 150_000):
+        assert token_counts.encode(encoding, gaps, text) == encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, " " * 2_000_000 + "x"), (2, "a" + "\n" * 50_000 + "b")], DOCS)
+    found = Counter()
+    for r in token_counts.section_token_counts(docs, ranks).collect():
+        found[r.doc_id] += r.n_tokens
+    assert found[1] > 0 and found[2] == len(encoding.encode_ordinary("a" + "\n" * 50_000 + "b"))
+    assert token_counts.section_token_counts(docs.limit(0), ranks).count() == 0
+
+
 def test_rules_for_tokens_that_cross_a_boundary():
     bounds, cuts = np.array([0, 3, 7, 8]), np.array([0, 4, 8])  # the second token has one byte before 4
     assert token_counts.shares(bounds, cuts, "first").tolist() == [2, 1]
@@ -170,6 +185,14 @@ def test_fingerprints_of_edited_texts(spark):
     assert scaled_sketch.compare_with_edits(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_fingerprints_with_very_many_partitions(spark):
+    docs = spark.createDataFrame([(i * 3, fresh(5 + i % 7)) for i in range(3000)], DOCS)
+    columns = ["doc_id", "edited_sha256", "near_edited", "near_next"]
+    runs = [sorted(scaled_sketch.compare_with_edits(docs, parts=parts).select(*columns).collect())
+            for parts in (3, 1500)]
+    assert runs[0] == runs[1] and len(runs[0]) == 3000
+
+
 # --- toxicity
 
 def test_gradients_match_differences():
