@@ -5,7 +5,8 @@ comparing all lines: words are ordered by rarity, and two sets with a Jaccard
 similarity of ``t`` must share one of the first ``n - ceil(t * n) + 1`` words of their
 ``n``.  Lines that share such a word are compared further only where their
 lengths, the word's positions and a small bit map of their words allow the similarity,
-and the word sets themselves decide.
+and the word sets themselves decide.  Only the lines still in question leave their documents
+for that, so whole texts are never shuffled.
 
 Lines with equal sets collapse before the join.  The lines of a rare word lie side by side in
 order of size, in as many partitions as they need.  Each meets its neighbours until an earlier
@@ -20,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,10 @@ BLOCK = 100_000
 WORDS = 200_000
 
 Batches = Iterator[pa.RecordBatch]
-_INDEX = "doc_id long, line_no int, n int, key long, key2 long, bits long, rare array<long>"
-_POSTING = ["word", "doc_id", "line_no", "n", "spot", "bits"]
+_INDEX = "doc_id long, line_no int, n int, key long, key2 long, bits long, bits2 long, rare array<long>"
+_POSTING = ["word", "doc_id", "line_no", "n", "spot", "bits", "bits2"]
+#: Most bits of the filter that picks the lines in question out of the texts (8 MB).
+FILTER_BITS = 1 << 26
 
 
 def _count_classes(batches: Batches) -> Batches:
@@ -68,7 +72,7 @@ def _class_ranks(docs: DataFrame) -> np.ndarray:
 
 def _index(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
     """Per line with words: size, keys of its word set, a bit map of it, and its rarest words in order."""
-    fields = ["doc_id", "line_no", "n", "key", "key2", "bits", "rare"]
+    fields = ["doc_id", "line_no", "n", "key", "key2", "bits", "bits2", "rare"]
     classes, low, high = np.uint64(CLASSES - 1), np.uint64(16), np.uint64(48)
 
     def lines_of(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -86,15 +90,17 @@ def _index(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
         codes, line = codes[new], line[new]
         starts = np.flatnonzero(np.diff(line, prepend=-1))
         n = np.diff(starts, append=len(codes))
-        # each word flips one bit, so two maps differ in no more bits than sets in words
-        bits = np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), starts)
+        # each word flips one of 128 bits, so two maps differ in no more bits than sets in words
+        flips, half = np.uint64(1) << (codes & np.uint64(63)), codes & np.uint64(64) != 0
+        bits, bits2 = (np.bitwise_xor.reduceat(np.where(own, flips, np.uint64(0)), starts)
+                       for own in (half, ~half))
         key, key2 = (np.add.reduceat(mix(mix(codes + np.uint64(k))), starts) for k in (1, 1 << 63))
         # too small a set is similar to no other set, not even to one with a single word more
         rare = np.where(n * (100 - percent) >= percent, n + (-n * percent // 100) + 1, 0)
         kept = np.arange(len(codes)) - np.repeat(starts, n) < np.repeat(rare, n)
         return pa.RecordBatch.from_arrays([
             pa.array(np.array(ids, np.int64)[text]), pa.array(numbers.astype(np.int32)),
-            pa.array(n.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (key, key2, bits)),
+            pa.array(n.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (key, key2, bits, bits2)),
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)),
                                      pa.array(codes[kept].view(np.int64)))], fields)
 
@@ -138,7 +144,7 @@ def _compare(percent: int) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for rows in _blocks(batches):
-            word, doc, line, n, spot, bits = rows
+            word, doc, line, n, spot, *maps = rows
             at = np.arange(len(word))
             group = np.cumsum(np.concatenate(([0], word[1:] != word[:-1])))
             match = np.full_like(at, -1)
@@ -154,7 +160,7 @@ def _compare(percent: int) -> Callable[[Batches], Batches]:
                     if not len(a):
                         break
                     both = n[a] + n[b]
-                    differ = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64)
+                    differ = sum(np.bitwise_count((m[a] ^ m[b]).view(np.uint64)).astype(np.int64) for m in maps)
                     fits = (((100 + percent) * differ <= (100 - percent) * both)
                             & ((100 + percent) * np.minimum(n[a] - spot[a], n[b] - spot[b]) >= percent * both)
                             & ((doc[b] < doc[a]) | ((doc[b] == doc[a]) & (line[b] < line[a]))))
@@ -177,20 +183,55 @@ def _compare(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _word_sets(batches: Batches) -> Batches:
-    """The distinct word hashes of the ``wanted`` lines of each text."""
-    for batch in batches:
-        docs, numbers, sets = [], [], []
-        for doc_id, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-            words, line_of = line_word_hashes(text)
-            for k in wanted:
-                start, end = np.searchsorted(line_of, [k, k + 1])
-                docs.append(doc_id)
-                numbers.append(k)
-                sets.append(np.unique(words[start:end]).view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(numbers, pa.int64()),
-             pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "line_no", "words"])
+def _filter_bits(docs: np.ndarray, lines: np.ndarray, size: int) -> np.ndarray:
+    """The filter bit of each line."""
+    return mix(mix(docs.astype(np.uint64)) + lines.astype(np.uint64)) & np.uint64(size - 1)
+
+
+def _line_filter(lines: DataFrame) -> np.ndarray:
+    """A bit map with the bits of ``lines`` set: at most ``FILTER_BITS``, however many lines there are.
+
+    Where it fills up, more lines than needed pass, and the join after it sorts them out.
+    """
+    size = 1 << 16
+    while size < min(FILTER_BITS, 16 * lines.count()):
+        size *= 2
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            bits = _filter_bits(*(c.to_numpy(zero_copy_only=False) for c in batch.columns), size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((bits >> np.uint64(6)).astype(np.int64)),
+                 pa.array((np.uint64(1) << (bits & np.uint64(63))).view(np.int64))], ["place", "bits"])
+
+    found = (lines.mapInArrow(run, "place long, bits long").groupBy("place")
+             .agg(F.bit_or("bits").alias("bits")).toArrow())
+    filled = np.zeros(size // 64, np.uint64)
+    filled[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return filled
+
+
+def _word_sets(shared: Broadcast) -> Callable[[Batches], Batches]:
+    """The distinct word hashes of the lines that pass the filter."""
+
+    def run(batches: Batches) -> Batches:
+        filled = shared.value
+        for batch in batches:
+            docs, numbers, sets = [], [], []
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                count = text.count("\n") + 1
+                bits = _filter_bits(np.full(count, doc_id), np.arange(count), 64 * len(filled))
+                wanted = np.flatnonzero(filled[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
+                lines = text.split("\n") if len(wanted) else []
+                for k in wanted.tolist():
+                    docs.append(doc_id)
+                    numbers.append(k)
+                    sets.append(np.unique(line_word_hashes(lines[k])[0]).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(numbers, pa.int64()),
+                 pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "line_no", "words"])
+
+    return run
 
 
 def _may_match(one: str, other: str, percent: int) -> Column:
@@ -198,18 +239,19 @@ def _may_match(one: str, other: str, percent: int) -> Column:
     a, b = (lambda c: F.col(f"{one}.{c}")), (lambda c: F.col(f"{other}.{c}"))
     both = a("n") + b("n")
     left = F.least(a("n") - a("spot"), b("n") - b("spot"))
+    differ = sum(F.bit_count(a(m).bitwiseXOR(b(m))) for m in ("bits", "bits2"))
     return ((100 * F.least(a("n"), b("n")) >= percent * F.greatest(a("n"), b("n")))
             & ((100 + percent) * left >= percent * both)
-            & ((100 + percent) * F.bit_count(a("bits").bitwiseXOR(b("bits"))) <= (100 - percent) * both))
+            & ((100 + percent) * differ <= (100 - percent) * both))
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose word sets are similar: the later line, its earliest match and the similarity."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = (pairs.select("doc_id", "line_no").union(pairs.select("match_doc_id", "match_line_no"))
-              .groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
-    words = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-                   .mapInArrow(_word_sets, "doc_id long, line_no long, words array<long>")
+    wanted = pairs.select("doc_id", "line_no").union(pairs.select("match_doc_id", "match_line_no")).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(_line_filter(wanted))
+    words = stored(docs.mapInArrow(_word_sets(shared), "doc_id long, line_no long, words array<long>")
+                   .join(wanted, ["doc_id", "line_no"], "left_semi")
                    .dropDuplicates(["doc_id", "line_no"]), "line-words")
     one = words.select("doc_id", "line_no", F.col("words").alias("own"))
     other = words.select(F.col("doc_id").alias("match_doc_id"), F.col("line_no").alias("match_line_no"),
@@ -230,7 +272,7 @@ def _similar(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     postings = (lines.select("*", F.posexplode("rare").alias("spot", "word")).select(*_POSTING)
                 .repartitionByRange(*order).sortWithinPartitions(*order))
     met = stored(postings.mapInArrow(_compare(percent), "word long, doc_id long, line_no long, n long, "
-                                     "spot long, bits long, open boolean, match_doc_id long, "
+                                     "spot long, bits long, bits2 long, open boolean, match_doc_id long, "
                                      "match_line_no long"), "line-candidates")
     found = _confirmed(docs, met.where("match_doc_id IS NOT NULL").select(
         "doc_id", "line_no", "match_doc_id", "match_line_no"), percent)
@@ -255,13 +297,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     index = stored(docs.mapInArrow(_index(_class_ranks(docs), percent), _INDEX), "line-index")
+    # lines with one key have one word set, so the first of them brings all that the join needs
     first = stored(index.groupBy("key", "key2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("lines")), "first-lines")
-    copies = (index.select("doc_id", "line_no", "key", "key2").join(first.where("lines > 1"), ["key", "key2"])
-              .where(F.struct("doc_id", "line_no") != F.col("first")).select(
-        "doc_id", F.col("line_no").cast("long"), F.col("first.doc_id").alias("match_doc_id"),
-        F.col("first.line_no").cast("long").alias("match_line_no"), F.lit(1.0).alias("similarity")).distinct())
-    lines = index.where(F.size("rare") > 0).join(first.select("first.*"), ["doc_id", "line_no"], "left_semi")
+        F.min(F.struct("doc_id", "line_no", "n", "bits", "bits2", "rare")).alias("first"),
+        F.count("*").alias("lines")), "first-lines")
+    earliest = first.where("lines > 1").select("key", "key2", F.col("first.doc_id").alias("match_doc_id"),
+                                               F.col("first.line_no").alias("match_line_no"))
+    copies = (index.select("doc_id", "line_no", "key", "key2").join(earliest, ["key", "key2"])
+              .where("doc_id != match_doc_id OR line_no != match_line_no")
+              .select("doc_id", F.col("line_no").cast("long"), "match_doc_id",
+                      F.col("match_line_no").cast("long"), F.lit(1.0).alias("similarity")).distinct())
+    lines = first.select("first.*").where(F.size("rare") > 0)
     return copies.unionByName(_similar(docs, lines, percent)).withColumns(
         {name: F.col(name).cast("int") for name in ("line_no", "match_line_no")})
 
