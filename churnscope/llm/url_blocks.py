@@ -66,17 +66,40 @@ def plain_form(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, F.regexp_replace(rest, r"/$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    ends_open = F.element_at(steps, -1).isin(".", "..")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(
+        F.array_join(taken, "/"), F.when(ends_open, "/").otherwise(""))).otherwise(path)
+
+
+def resolved(href: Column, page: Column) -> Column:
+    """The address that a link on ``page`` leads to; null if it is none with a host (``mailto:`` and such)."""
+    href = F.replace(href, F.lit("&amp;"), F.lit("&"))
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.when(path_of(page) == "", "/").otherwise(path_of(page))
+    own_path, rest = F.regexp_extract(href, r"(?s)^[^?#]*", 0), F.regexp_extract(href, r"(?s)^[^?#]*(.*)", 1)
+    below = F.concat(F.regexp_extract(path, r"(?s)^.*/", 0), own_path)
+    return (F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), href)
+            .when(href.startswith("//"), F.concat(F.lit("https:"), href))
+            .when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(href.startswith("#"), page)
+            .when(href.startswith("?"), F.concat(origin, path, href))
+            .otherwise(F.concat(origin, _without_dots(
+                F.when(href.startswith("/"), own_path).otherwise(below)), rest)))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links ``src`` to ``dst``: plain forms, canonical links and refreshes of the pages."""
-    target = F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1),
-                               F.regexp_extract("html", _REFRESH, 1)))
+    target = F.explode(F.concat(*(F.regexp_extract_all("html", F.lit(tag), 1) for tag in (_CANONICAL, _REFRESH))))
     named = (pages.where("html IS NOT NULL").select("url", target.alias("href"))
              .where("href != ''"))
-    origin = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    absolute = (F.when(F.col("href").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("href"))
-                .when(F.col("href").startswith("//"), F.concat(F.lit("https:"), "href"))
-                .when(F.col("href").startswith("/"), F.concat(origin, "href")))
-    links = named.select(F.col("url").alias("src"), absolute.alias("dst"))
+    links = named.select(F.col("url").alias("src"), resolved(F.col("href"), F.col("url")).alias("dst")).dropna()
     links = links.unionByName(links.select(F.col("dst").alias("src"),
                                            plain_form(F.col("dst")).alias("dst")))
     return links.unionByName(pages.select(F.col("url").alias("src"),

@@ -165,6 +165,30 @@ def test_verdicts(spark):
     assert url_blocks.judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_relative_links(spark):
+    page = "http://a.org/b/c/d;p?q#s"
+    cases = [("g", "http://a.org/b/c/g"), ("./g/", "http://a.org/b/c/g/"), ("/g", "http://a.org/g"),
+             ("//h.org/g", "https://h.org/g"), ("?y=1&amp;z", "http://a.org/b/c/d;p?y=1&z"), ("#x", page),
+             ("g?y/./x", "http://a.org/b/c/g?y/./x"), (".", "http://a.org/b/c/"), ("..", "http://a.org/b/"),
+             ("../g", "http://a.org/b/g"), ("../../../../g", "http://a.org/g"), ("g.html#a", "http://a.org/b/c/g.html#a"),
+             ("HTTPS://h.org/../x", "HTTPS://h.org/../x"), ("mailto:x@a.org", None)]
+    table = spark.createDataFrame([(page, *c) for c in cases] + [
+        ("http://a.org", "g", "http://a.org/g"), ("http://a.org", "?x", "http://a.org/?x")],
+        "page string, href string, wanted string")
+    found = table.withColumn("found", url_blocks.resolved(F.col("href"), F.col("page"))).collect()
+    assert [(r.href, r.found) for r in found] == [(r.href, r.wanted) for r in found]
+
+
+def test_relative_links_carry_blocks(spark):
+    head = '<link rel="canonical" href="{}"><link rel="canonical" href="{}">'
+    table = spark.createDataFrame([
+        (1, "http://a.org/x/copy", head.format("other", "../bad/page?id=1&amp;n=2")),
+        (2, "http://a.org/x/other", None), (3, "http://a.org/x/clean", None)],
+        "page_id long, url string, html string")
+    found = url_blocks.judge_urls(table, [url_blocks.Rule("block", "a.org", "/bad/")]).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (2, "block"), (3, "allow")]
+
+
 # --- fingerprints
 
 def test_fingerprints_of_edited_texts(spark):
