@@ -44,9 +44,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` of each."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id")
+    """The documents that the mix takes, with the number of ``copies`` of each.
+
+    Documents without an id take part like all others, and different documents with one id each get
+    their own number.  Rows that are equal in every column become one, with the copies of all of them.
+    """
+    docs = docs.drop("copies")
+    content = F.xxhash64(*(F.col(name) for name in docs.columns if name != "doc_id"))
+    docs = docs.withColumn("_row", F.struct("doc_id", content.alias("content")))
+    taken = (mix_sources(docs.select(F.col("_row").alias("doc_id"), "source", "text")).where("copies > 0")
+             .groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").cast("int").alias("copies")))
+    return docs.join(taken, "_row").dropDuplicates(["_row"]).drop("_row")
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", drop_repeated_lines),
