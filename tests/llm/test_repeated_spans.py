@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from churnscope.llm import repeated_spans as spans
-from churnscope.llm.suffix_array import common_prefixes, suffix_array
+from churnscope.llm.suffix_array import common_prefixes, prefix_order, suffix_array
 
 SCHEMA = "doc_id long, text string"
 
@@ -28,6 +28,17 @@ def test_suffix_array_and_prefixes(letters, size):
         assert prefixes[b] == n
 
 
+@pytest.mark.parametrize("size", [1, 5, 37, 400])
+def test_order_by_first_characters(size):
+    text = np.random.default_rng(size).integers(97, 99, 900).astype(np.uint8)
+    text = np.r_[text, text]
+    order, rank = prefix_order(text, size)
+    plain = bytes(text) + bytes(size)
+    assert order.tolist() == sorted(range(len(text)), key=lambda k: plain[k:k + size])
+    names = {plain[k:k + size]: rank[k] for k in range(len(text))}
+    assert all(names[plain[k:k + size]] == rank[k] for k in range(len(text))) and len(set(names.values())) == len(names)
+
+
 def brute_force(rows, size):
     texts = [(i, (t or "").encode()) for i, t in rows]
     places = {}
@@ -89,6 +100,21 @@ def test_passage_of_many_documents_does_not_meet_in_one_task(spark, monkeypatch)
     assert sorted(map(tuple, result)) == brute_force(rows, 400)
 
 
+def test_copies_of_a_whole_text_are_not_compared(spark, monkeypatch):
+    def none_left(size):
+        def run(batches):
+            assert not any(map(len, batches))
+            yield from ()
+        return run
+
+    monkeypatch.setattr(spans, "_compared", none_left)
+    rng = random.Random(6)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(1200))
+    rows = [(1, text), (2, text), (3, text[::-1])]
+    result = spans.remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, result)) == brute_force(rows, 400)
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert spans.remove_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "".join(chr(97 + k * k % 23) for k in range(500))
