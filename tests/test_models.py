@@ -37,6 +37,19 @@ def test_split_ignores_partitioning(spark):
     assert abs(test_pos - 0.3 * sum(y for _, y in rows)) <= 1
 
 
+def test_training_rows_keep_several_cores_busy(spark):
+    train = spark.range(50_000).select(F.col("id").alias("customer_id"), F.lit("train").alias("split"))
+    assert models.training_rows(train).rdd.getNumPartitions() == 3
+
+
+def test_large_training_tables_get_larger_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 10)
+    monkeypatch.setattr(models, "MOST_ROWS_PER_PARTITION", 100)
+    train = spark.range(3000).select(F.col("id").alias("customer_id"), F.lit("train").alias("split"))
+    assert models.training_rows(train.where("id < 1000")).rdd.getNumPartitions() == 24
+    assert models.training_rows(train).rdd.getNumPartitions() == 30
+
+
 def test_standard_scale_uses_train_rows(spark):
     df = spark.createDataFrame(
         [(1, "train", 1.0), (2, "train", 3.0), (3, "test", 10.0), (4, "train", 2.0)],
