@@ -104,7 +104,7 @@ def features_by_cutoff(purchase_orders: DataFrame, orders: DataFrame, order_item
     """
     span = _span(windows)
     observed = orders.where(F.col("order_date") <= F.lit(span.obs_end))
-    lines = window_lines(order_items, purchase_orders, observed, span, ("customer_id", "order_date"))
+    lines = window_lines(order_items, purchase_orders, observed, ("customer_id", "order_date"))
     joined = _order_part(orders, windows).join(_line_part(lines, windows), ["cutoff", "customer_id"], "left")
     return with_line_defaults(joined, ["cutoff", "customer_id"], ["later_orders"])
 

@@ -67,6 +67,19 @@ def test_item_ids_inside_and_outside_the_window(spark, shop):
         (12, 101, 1), (14, 103, 1)]
 
 
+def test_full_lines_are_shuffled_by_order_only(spark, shop):
+    _, orders, items = shop
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        lines = features.window_lines(items, orders, features.observation_orders(orders))
+        plan = lines._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_item = [child for line, child in zip(plan, plan[1:]) if "Exchange hashpartitioning(item_id" in line]
+    assert by_item and not any("product_name" in child for child in by_item)
+
+
 def test_labels(shop):
     customers, orders, _ = shop
     got = {r["customer_id"]: r for r in labels.churn_labels(customers, orders).collect()}
