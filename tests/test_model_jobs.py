@@ -63,6 +63,10 @@ def test_equal_forests_on_any_layout(spark, trained, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_forest_rows_keep_their_places(trained):
+    assert trained.candidate("random_forest").model.stages[-1].getCacheNodeIds()
+
+
 def test_selection_saves_the_best_candidate(spark, small_dir, trained, monkeypatch):
     comparison, winner = trained.select()
     rows = comparison.collect()
