@@ -29,6 +29,8 @@ CANDIDATES = ("logistic", "random_forest", "boosted_trees")
 #: Small partitions keep every core busy, but each one sends statistics of its own for every tree node.  So
 #: there are ``TRAINING_PARTITIONS`` at most, unless more are needed for partitions that fit into memory.
 ROWS_PER_TRAINING_PARTITION, MOST_ROWS_PER_PARTITION, TRAINING_PARTITIONS = 20_000, 250_000, 24
+#: Boosting runs a short job for every level of every tree, whose tasks cost more to start than a small partition saves.
+ROWS_PER_BOOSTING_PARTITION = 40_000
 
 
 @dataclass
@@ -134,13 +136,14 @@ def train_boosted(train: DataFrame, s: ModelSettings = ModelSettings()) -> Pipel
     return Pipeline(stages=[_assembler(), gbt]).fit(weighted)
 
 
-def training_rows(prepared: DataFrame, keys: tuple[str, ...] = (KEY_COLUMN,)) -> DataFrame:
+def training_rows(prepared: DataFrame, keys: tuple[str, ...] = (KEY_COLUMN,),
+                  rows_per_partition: int | None = None) -> DataFrame:
     """Train rows laid out by key, in a number of partitions that follows from their
     count alone.  Forests draw their samples per partition, so the same rows give the same
     model whatever the session's partition settings."""
     train = prepared.where(F.col("split") == "train")
     count = train.count()
-    parts = max(1, min(-(-count // ROWS_PER_TRAINING_PARTITION), TRAINING_PARTITIONS),
+    parts = max(1, min(-(-count // (rows_per_partition or ROWS_PER_TRAINING_PARTITION)), TRAINING_PARTITIONS),
                 -(-count // MOST_ROWS_PER_PARTITION))
     return train.repartition(parts, *keys).sortWithinPartitions(*keys)
 
@@ -148,7 +151,7 @@ def training_rows(prepared: DataFrame, keys: tuple[str, ...] = (KEY_COLUMN,)) ->
 def fit_candidate(name: str, prepared: DataFrame, s: ModelSettings = ModelSettings(),
                   keys: tuple[str, ...] = (KEY_COLUMN,)) -> ModelBundle:
     """One of the ``CANDIDATES``, fitted to the rows whose ``split`` is 'train'; ``keys`` identify a row."""
-    train = training_rows(prepared, keys)
+    train = training_rows(prepared, keys, ROWS_PER_BOOSTING_PARTITION if name == "boosted_trees" else None)
     if name == "logistic":
         scaler = fit_scaler(prepared)
         return ModelBundle(train_logistic(scaler.transform(train), s),

@@ -42,6 +42,14 @@ def test_training_rows_keep_several_cores_busy(spark):
     assert models.training_rows(train).rdd.getNumPartitions() == 3
 
 
+def test_boosting_gets_fewer_partitions_than_a_forest(spark, monkeypatch):
+    monkeypatch.setattr(models, "train_forest", lambda train, _: train.rdd.getNumPartitions())
+    monkeypatch.setattr(models, "train_boosted", lambda train, _: train.rdd.getNumPartitions())
+    train = spark.range(100_000).select(F.col("id").alias("customer_id"), F.lit("train").alias("split"))
+    parts = [models.fit_candidate(name, train).model for name in ("random_forest", "boosted_trees")]
+    assert parts == [5, 3]
+
+
 def test_large_training_tables_get_larger_partitions(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 10)
     monkeypatch.setattr(models, "MOST_ROWS_PER_PARTITION", 100)
