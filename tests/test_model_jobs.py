@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,20 @@ def test_forest_rows_keep_their_places(trained):
     assert trained.candidate("random_forest").model.stages[-1].getCacheNodeIds()
 
 
+def test_candidates_are_fitted_at_the_same_time(spark, small_dir, monkeypatch):
+    started = threading.Barrier(len(models.CANDIDATES), timeout=20)
+
+    def fit(name, *_):
+        started.wait()  # fails unless all others start, too
+        return name
+
+    monkeypatch.setattr(models, "fit_candidate", fit)
+    monkeypatch.setattr(models, "save_bundle", lambda *_: None)
+    apart = jobs.ModelJobs(spark, small_dir, QUICK, purpose="fitted_together")
+    apart._prepared = spark.range(1)
+    assert apart.candidates() == list(models.CANDIDATES)
+
+
 def test_selection_saves_the_best_candidate(spark, small_dir, trained, monkeypatch):
     comparison, winner = trained.select()
     rows = comparison.collect()
