@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,15 @@ def test_forgetting_changes_nothing(aligner, monkeypatch):
     before = [x[:5] for x in aligner.aligned(texts)]
     monkeypatch.setattr(alignment, "_REMEMBERED", 10)
     assert [x[:5] for t in texts for x in aligner.aligned([t])] == before
+
+
+def test_tokens_must_add_up_to_each_text(aligner, monkeypatch):
+    texts = [" ab", " c"]
+    sides = []
+    for words in (aligner.a_words, aligner.b_words):  # made-up tokens: right for both texts together only
+        ids = [words.tokens.index(t) for t in (b" a", b"b", b" c")]
+        sides.append((np.array(ids), np.array([2, 1])))
+    monkeypatch.setattr(aligner, "_encoded", lambda *_: sides)
+    assert len(aligner.link(texts).groups) == 2
+    sides[1] = (sides[1][0], np.array([1, 2]))
+    assert aligner.link(texts) is None
