@@ -61,3 +61,10 @@ def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False,
         assert len(g) == len(w)
         assert all(_close(a, b, rel) for a, b in zip(g, w)), (g, w)
     return len(got)
+
+
+def exchanges(df, capsys) -> list[str]:
+    """The shuffles that Spark plans for ``df``, each with the columns it moves."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return [part for part in capsys.readouterr().out.split("\n\n") if part.lstrip().startswith("(") and ") Exchange\n" in part]
