@@ -40,3 +40,11 @@ def test_lines_are_judged_by_all_rows_of_their_id(spark):
 def test_conforming_shuffles_full_lines_once(spark, capsys):
     full = [e for e in exchanges(_conformed(spark).judged, capsys) if "product_name" in e or "min" in e]
     assert len(full) == 1, full
+
+
+def test_conformed_lines_are_not_compared_again(spark, small_dir, capsys):
+    data = ShopData(spark, small_dir)
+    plain = features.customer_features(data.orders, data.lines)
+    known = features.customer_features(data.orders, data.lines, one_row_per_item=True)
+    assert sorted(known.collect()) == sorted(plain.collect())
+    assert len(exchanges(known, capsys)) < len(exchanges(plain, capsys))
