@@ -48,3 +48,9 @@ def test_conformed_lines_are_not_compared_again(spark, small_dir, capsys):
     known = features.customer_features(data.orders, data.lines, one_row_per_item=True)
     assert sorted(known.collect()) == sorted(plain.collect())
     assert len(exchanges(known, capsys)) < len(exchanges(plain, capsys))
+
+
+def test_features_shuffle_orders_once(spark, small_dir):
+    df = ShopData(spark, small_dir).features
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
