@@ -18,13 +18,17 @@ from churnscope.sources.raw import RawTables
 
 
 class ShopData:
-    """Raw exports under ``source_dir`` and the tables derived from them."""
+    """Raw exports under ``source_dir`` and the tables derived from them.
+
+    A job that keeps ``every_order`` at hand takes the windows' orders from those.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 windows: ChurnWindows = DEFAULT_WINDOWS) -> None:
+                 windows: ChurnWindows = DEFAULT_WINDOWS, every_order: bool = False) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.windows = windows
+        self.every_order = every_order
         self.raw = RawTables(spark, source_dir)
 
     @cached_property
@@ -50,6 +54,8 @@ class ShopData:
     def label_orders(self) -> DataFrame:
         """Valid orders from the start of observation to the end of prediction."""
         w = self.windows
+        if self.every_order:
+            return self.orders.where(F.col("order_date").between(F.lit(w.obs_start), F.lit(w.pred_end)))
         return cleaning.valid_orders_between(self.raw.purchase_orders, w.obs_start, w.pred_end)
 
     @cached_property
@@ -57,7 +63,7 @@ class ShopData:
         """Features from the same dated orders as the labels, so a job that needs
         both de-duplicates them once (Spark reuses the exchange)."""
         return features.customer_features(
-            self.raw.purchase_orders, self.raw.order_items, self.windows,
+            self.orders if self.every_order else self.raw.purchase_orders, self.raw.order_items, self.windows,
             features.observation_orders(self.label_orders, self.windows))
 
     def features_of(self, customers: DataFrame) -> DataFrame:

@@ -52,9 +52,10 @@ def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     Valid orders, labels and features feed several checks, so they are
     persisted for the run and released afterwards.
     """
-    data = ShopData(spark, source_dir)
+    data = ShopData(spark, source_dir, every_order=True)
+    data.orders.persist(StorageLevel.MEMORY_AND_DISK)  # labels and features are derived from it
     shared = [data.orders, data.labels, data.features]
-    for df in shared:
+    for df in shared[1:]:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = quality.run_suite(spark, _suite_checks(data))

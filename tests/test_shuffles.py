@@ -54,3 +54,10 @@ def test_features_shuffle_orders_once(spark, small_dir):
     df = ShopData(spark, small_dir).features
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_windows_cut_from_every_order(spark, odd_dir):
+    plain, cut = ShopData(spark, odd_dir), ShopData(spark, odd_dir, every_order=True)
+    for name in ("labels", "features"):
+        a, b = getattr(plain, name), getattr(cut, name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
