@@ -48,6 +48,8 @@ def _span(windows: list[ChurnWindows]) -> ChurnWindows:
 def _order_part(orders: DataFrame, windows: list[ChurnWindows]) -> DataFrame:
     """Order features and the number of later orders, per cutoff and active customer."""
     monthly = order_sums(orders.withColumn("_month", _month(F.col("order_date"))), ["customer_id", "_month"])
+    # A customer's few rows move together once, before they are copied to each cutoff; all that follows is by customer.
+    monthly = monthly.repartition("customer_id")
     roles = [(w.obs_end, m, "recent" if m >= _month(w.recent_start) else "earlier")
              for w in windows for m in range(_month(w.obs_start), _month(w.obs_end) + 1)]
     roles += [(w.obs_end, m, "later") for w in windows for m in range(_month(w.pred_start), _month(w.pred_end) + 1)]
@@ -67,7 +69,7 @@ def _order_part(orders: DataFrame, windows: list[ChurnWindows]) -> DataFrame:
 
 
 def _line_part(lines: DataFrame, windows: list[ChurnWindows]) -> DataFrame:
-    """Distinct categories and products and mean quantity, per cutoff and customer."""
+    """Distinct categories and products and mean quantity: per customer an array ``_at`` with a struct for each cutoff."""
     first = min(_month(w.obs_start) for w in windows)
     if max(_month(w.obs_end) for w in windows) - first > 62:
         raise ValueError("the observation windows of all cutoffs must lie within 63 months")
@@ -90,8 +92,7 @@ def _line_part(lines: DataFrame, windows: list[ChurnWindows]) -> DataFrame:
             (F.sum(F.when(of("month"), F.col("_sum"))) / F.sum(F.when(of("month") & (F.col("_n") > 0), F.col("_n"))))
             .alias("avg_items_per_order"))
 
-    wide = monthly.groupBy("customer_id").agg(F.array(*[at(w) for w in windows]).alias("_at"))
-    return wide.select("customer_id", F.inline("_at"))
+    return monthly.groupBy("customer_id").agg(F.array(*[at(w) for w in windows]).alias("_at"))
 
 
 def features_by_cutoff(purchase_orders: DataFrame, orders: DataFrame, order_items: DataFrame,
@@ -105,7 +106,9 @@ def features_by_cutoff(purchase_orders: DataFrame, orders: DataFrame, order_item
     span = _span(windows)
     observed = orders.where(F.col("order_date") <= F.lit(span.obs_end))
     lines = window_lines(order_items, purchase_orders, observed, ("customer_id", "order_date"))
-    joined = _order_part(orders, windows).join(_line_part(lines, windows), ["cutoff", "customer_id"], "left")
+    of_cutoff = F.get(F.filter("_at", lambda at: at["cutoff"] == F.col("cutoff")), F.lit(0))
+    joined = _order_part(orders, windows).join(_line_part(lines, windows), "customer_id", "left").withColumn(
+        "_at", of_cutoff).select("*", *[f"_at.{c}" for c in ("unique_categories", "unique_products", "avg_items_per_order")])
     return with_line_defaults(joined, ["cutoff", "customer_id"], ["later_orders"])
 
 

@@ -61,3 +61,10 @@ def test_windows_cut_from_every_order(spark, odd_dir):
     for name in ("labels", "features"):
         a, b = getattr(plain, name), getattr(cut, name)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_cutoff_features_move_by_customer(spark, small_dir, capsys):
+    data = ShopData(spark, small_dir)
+    df = cutoffs.features_by_cutoff(data.raw.purchase_orders, data.orders, data.raw.order_items,
+                                    [cutoffs.windows_at(day) for day in CUTOFFS])
+    assert not [e for e in exchanges(df, capsys) if "hashpartitioning(cutoff" in e]
